@@ -160,3 +160,17 @@ def as_string_array(v: Column) -> Column:
 def compact(v: Column) -> Column:
     """Compact JSON text of a variant; null when the path is missing."""
     return F.to_json(v)
+
+
+def fenced(df, columns: dict):
+    """Add ``columns`` through a one-row generator, so the optimizer cannot inline them.
+
+    Predicate pushdown substitutes a projected expression into every filter that reads it;
+    for a JSON parse read by many derived fields that would repeat the parse many times per
+    row. Columns produced by ``inline`` are generator outputs, so filters on them stay above
+    the generator and each expression is evaluated once per row.
+    """
+    from pyspark.sql import functions as F
+
+    packed = F.array(F.struct(*[c.alias(n) for n, c in columns.items()]))
+    return df.select("*", F.inline(packed))

@@ -43,12 +43,12 @@ def with_envelope(
     is_blank = F.col(blank) if blank else F.lit(False)
     failed_call = F.col(reply).isNull() | F.col(call_error).isNotNull()
     staged = calls.withColumn("_blank_row", is_blank).withColumn("_failed_call", failed_call)
-    staged = staged.withColumn(
-        "_span",
-        F.when(~F.col("_blank_row") & ~F.col("_failed_call"), jsonv.json_span(F.col(reply))),
+    staged = jsonv.fenced(
+        staged,
+        {"_span": F.when(~F.col("_blank_row") & ~F.col("_failed_call"), jsonv.json_span(F.col(reply)))},
     )
-    staged = staged.withColumn("_wrapped", jsonv.wrapped_parse(F.col("_span")))
-    staged = staged.withColumn("_doc", jsonv.strict_doc(F.col("_wrapped"))).drop("_wrapped")
+    staged = jsonv.fenced(staged, {"_wrapped": jsonv.wrapped_parse(F.col("_span"))})
+    staged = jsonv.fenced(staged, {"_doc": jsonv.strict_doc(F.col("_wrapped"))}).drop("_wrapped")
     kind = (
         F.when(F.col("_blank_row"), F.lit("blank"))
         .when(F.col("_failed_call"), F.lit("call"))

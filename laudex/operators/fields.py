@@ -197,6 +197,10 @@ _READERS = {
 }
 
 
+def _typed_element(node: dict):
+    return lambda e: _typed(e, node)
+
+
 def _typed(v: Column, node: dict) -> Column:
     from laudex.spec import parse_notation
 
@@ -206,7 +210,7 @@ def _typed(v: Column, node: dict) -> Column:
         if isinstance(note, dict):
             value = _typed(child, note)
         elif isinstance(note, list) and note and isinstance(note[0], dict):
-            value = F.transform(jsonv.as_array(child), lambda e, n=note[0]: _typed(e, n))
+            value = F.transform(jsonv.as_array(child), _typed_element(note[0]))
         else:
             value = _READERS[parse_notation((key,), note).kind](child)
         fields.append(value.alias(key))
@@ -227,14 +231,22 @@ def typed_document(doc: Column, spec: Spec | None = None, visit_id: Column | Non
 
 
 def typed_report(calls: DataFrame, spec: Spec | None = None) -> DataFrame:
-    """Every parsed reply as a typed nested record of the template, stamped with the call's id."""
+    """Every parsed reply as one typed nested record of the template, stamped with the call's id.
+
+    Spark's JSON reader projects the document onto the template schema in one pass: unknown
+    keys are dropped, and a value whose JSON type cannot be read as its leaf type (a string
+    in a number or boolean leaf, a fraction in an int leaf) becomes null on its own, while
+    the rest of the record is kept. Numbers in string leaves are read as their text.
+    :func:`typed_document` is the stricter, expression-built variant for single fields.
+    """
     spec = spec or mammography()
+    typed = F.from_json(F.col("laudo_estruturado"), spec.spark_type())
     return _parsed(calls).select(
         "id_chamada",
         "CD_ATENDIMENTO",
         "CD_ORDEM",
         "modelo",
-        typed_document(F.col("_doc"), spec, F.col("CD_ATENDIMENTO")).alias("laudo"),
+        typed.withField("cd_atendimento", F.col("CD_ATENDIMENTO")).alias("laudo"),
     )
 
 

@@ -43,8 +43,9 @@ def ratio(part: Column, whole: Column, places: int) -> Column:
     return F.when(whole > 0, F.round(q, places).cast("double"))
 
 
-def is_suspicious(birads: Column = F.col("birads")) -> Column:
-    return birads.isin(*SUSPICIOUS)
+def is_suspicious(birads: Column | None = None) -> Column:
+    """BI-RADS exactly 4 or 5 (``4A`` or `` 4`` are not)."""
+    return (F.col("birads") if birads is None else birads).isin(*SUSPICIOUS)
 
 
 def in_review(threshold: float = REVIEW_THRESHOLD) -> Column:

@@ -98,7 +98,16 @@ def call_results(
     doc = F.col("_doc")
     keys = key_field_columns(doc)
     conf = confidence_columns(doc)
-    return env.select(
+    extra = extra or {}
+    # Extra columns (possibly Python UDFs) are computed once in a projection, then passed
+    # through the fence with the derived fields, so no filter can pull them apart again.
+    staged = env.select("*", *[expr.alias(f"_x_{name}") for name, expr in extra.items()])
+    derived = {c: F.when(ok, keys[c]) for c in KEY_FIELDS}
+    derived["confianca_media"] = F.when(ok, conf["confianca_media"])
+    derived["confianca_minima"] = F.when(ok, conf["confianca_minima"])
+    derived.update({name: F.col(f"_x_{name}") for name in extra})
+    fenced = jsonv.fenced(staged, derived)
+    return fenced.select(
         "_c_id",
         "_c_ordem",
         "_c_start",
@@ -107,10 +116,7 @@ def call_results(
         F.col("error_kind").alias("_c_kind"),
         F.col("erro").alias("_c_erro"),
         "laudo_estruturado",
-        *[F.when(ok, keys[c]).alias(c) for c in KEY_FIELDS],
-        F.when(ok, conf["confianca_media"]).alias("confianca_media"),
-        F.when(ok, conf["confianca_minima"]).alias("confianca_minima"),
-        *[expr.alias(name) for name, expr in (extra or {}).items()],
+        *derived,
     )
 
 
