@@ -68,7 +68,7 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), keys: tup
     texts have size 0. Equal rows share one hash, so the mix takes all of them or none.
     """
     words = F.coalesce(F.regexp_count("text", F.lit(WORD_PATTERN)), F.lit(0)).cast("long")
-    rows = stored(docs.select(*keys, "source", words.alias("size"), F.xxhash64("doc_id", "text").alias("hash")), "sizes")
+    rows = stored(docs.select(*dict.fromkeys((*keys, "source")), words.alias("size"), F.xxhash64("doc_id", "text").alias("hash")), "sizes")
     targets = stored(_targets(rows.groupBy("source").agg(F.sum("size").alias("source_size")), weights), "targets")
     whole = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0)
     plan = targets.select("source", "source_size", "target", whole.cast("int").alias("whole"), (F.col("target") - whole * F.col("source_size")).alias("budget"))
