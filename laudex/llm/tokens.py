@@ -16,6 +16,11 @@ from laudex.llm.common import slices, utf8
 _SCHEMA = "doc_id long, shard int, position long, n_tokens long, tokens array<int>"
 
 
+def _is_plain(word: str) -> bool:
+    """Whether a word has only letters, which are composed and in lower case."""
+    return word.isalpha() and word == word.lower() and unicodedata.is_normalized("NFC", word)
+
+
 class WordEncoder:
     """Encodes texts with a tokenizer that never looks across white space, word by word.
 
@@ -48,35 +53,30 @@ class WordEncoder:
 
     def _learn(self, words: set[bytes]) -> None:
         """Add the ids of new words, given in ASCII lower case."""
-        # A full stop or comma at the end, after an ASCII letter, is a piece of its own.
-        marked = [w for w in words if w[-1:] in self.marks and w[-2:-1].isalpha()]
-        bases = words.difference(marked).union(w[:-1] for w in marked).difference(self.known)
-        plain, other = [], []
-        for word in bases:
-            text = word.decode()
-            simple = text.isalpha() and (text.isascii() or (text == text.lower() and unicodedata.is_normalized("NFC", text)))
-            (plain if simple else other).append((word, text))
-        ids = np.array(self.letters.encode(" ".join(t for _, t in plain), add_special_tokens=False).ids, dtype="<i4")
-        data, start = ids.tobytes(), 0
-        for (word, _), stop in zip(plain, ((np.flatnonzero(self.ends[ids]) + 1) * 4).tolist(), strict=True):
-            self.known[word] = data[start:stop]
-            start = stop
-        for (word, _), code in zip(other, self.tokenizer.encode_batch_fast([t for _, t in other], add_special_tokens=False)):
+        simple = {w for w in words if w.isalpha() or _is_plain(w.decode())}
+        other = list(words - simple)
+        ids = np.array(self.letters.encode(b" ".join(simple).decode(), add_special_tokens=False).ids, dtype="<i4")
+        stops = (np.flatnonzero(self.ends[ids]) + 1) * 4
+        data = ids.tobytes()
+        codes = map(data.__getitem__, map(slice, np.append(0, stops[:-1]).tolist(), stops.tolist()))
+        self.known.update(zip(simple, codes, strict=True))
+        for word, code in zip(other, self.tokenizer.encode_batch_fast([w.decode() for w in other], add_special_tokens=False)):
             self.known[word] = np.array(code.ids, dtype="<i4").tobytes()
-        for word in marked:
-            self.known[word] = self.known[word[:-1]] + self.marks[word[-1:]]
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
         """The ids of each UTF-8 text as little-endian 32-bit integers."""
         if len(self.known) > self.limit:
             self.known.clear()
         special = {i: self._ids(t.decode()) for i, t in enumerate(texts) if b"<|" in t}
-        split = [b"" if i in special else t.lower() for i, t in enumerate(texts)]
-        split = [t.split() for t in split]
+        split = [[] if i in special else t.lower().split() for i, t in enumerate(texts)]
         # Look up each distinct word once; the small table of one call stays in the CPU's cache.
         distinct = set().union(*split)
-        self._learn(distinct.difference(self.known))
-        ids = {word: self.known[word] for word in distinct}
+        # A full stop or comma at the end, after an ASCII letter, is a piece of its own.
+        marked = {w for w in distinct if w[-1:] in self.marks and w[-2:-1].isalpha()}
+        words = (distinct - marked).union([w[:-1] for w in marked])
+        self._learn(words.difference(self.known))
+        ids = {word: self.known[word] for word in words}
+        ids.update([(w, ids[w[:-1]] + self.marks[w[-1:]]) for w in marked])
         return [special[i] if i in special else b"".join(map(ids.__getitem__, words)) for i, words in enumerate(split)]
 
 
@@ -109,7 +109,7 @@ def write_tokens(docs: DataFrame, tokenizer: str, path: str, end_id: int = 1) ->
         encoder, position = _encoder(tokenizer), 0
         end = np.array([end_id], dtype="<i4").tobytes()
         for batch in batches:
-            for part in slices(batch, 1, 2 << 20):
+            for part in slices(batch, 1, 4 << 20):
                 ids = [i + end for i in encoder.encode(part.column(1).to_pylist())]
                 sizes = np.array([len(i) // 4 for i in ids], dtype=np.int64)
                 before = position + np.cumsum(sizes) - sizes
