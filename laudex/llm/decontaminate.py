@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -13,11 +14,12 @@ from pyspark.sql import functions as F
 
 from laudex.llm.common import slices
 
-#: Places of a window of 12 words that a seed compares (1) or ignores (0). Any window of
-#: 12 words with up to two substitutions in most places still agrees on one of the masks.
+#: Places of a window of 12 words that a seed compares (1) or ignores (0). A passage is found if
+#: one of its windows has all its replaced words in places that one of the masks ignores.
 MASKS = ("110110110110", "101101101101", "011011011011", "111111110000", "000011111111")
 _WORDS = re.compile(r"\w+")
 _KINDS = (pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.int64())
+_LEADING = 18
 _BASE = 0x9E3779B97F4A7C15
 
 
@@ -29,6 +31,8 @@ class SeedIndex:
     items: list[tuple[int, np.ndarray]]
     #: Per mask: the sorted hashes with the item and place of each.
     seeds: list[tuple[np.ndarray, np.ndarray, np.ndarray]]
+    #: Per mask: the leading hash bits in use, which rule out nearly all windows at once.
+    leading: list[np.ndarray]
 
 
 def _seed_hashes(words: np.ndarray, mask: str) -> np.ndarray:
@@ -38,13 +42,13 @@ def _seed_hashes(words: np.ndarray, mask: str) -> np.ndarray:
     for i in (i for i, c in enumerate(mask) if c == "1"):
         out = (out + words[i : i + len(out)].astype(np.uint64)) * np.uint64(_BASE)
         out ^= out >> np.uint64(29)
-    return out
+    return out * np.uint64(_BASE)
 
 
 def build_index(items: list[tuple[int, str]]) -> SeedIndex:
     numbers: dict[str, int] = {}
     coded = [(i, np.array([numbers.setdefault(w, len(numbers) + 1) for w in _WORDS.findall(t.lower())], dtype=np.int64)) for i, t in items]
-    seeds = []
+    seeds, leading = [], []
     for mask in MASKS:
         hashes = [_seed_hashes(words, mask) for _, words in coded]
         values = np.concatenate([np.empty(0, np.uint64), *hashes])
@@ -52,7 +56,9 @@ def build_index(items: list[tuple[int, str]]) -> SeedIndex:
         place = np.concatenate([np.empty(0, np.int64), *[np.arange(len(h)) for h in hashes]])
         order = np.argsort(values, kind="stable")
         seeds.append((values[order], owner[order], place[order]))
-    return SeedIndex(numbers, coded, seeds)
+        leading.append(np.zeros(1 << _LEADING, dtype=bool))
+        leading[-1][values >> np.uint64(64 - _LEADING)] = True
+    return SeedIndex(numbers, coded, seeds, leading)
 
 
 def _aligned(doc: np.ndarray, item: np.ndarray, shift: int, similarity: float) -> tuple[int, int, int]:
@@ -70,13 +76,14 @@ def _aligned(doc: np.ndarray, item: np.ndarray, shift: int, similarity: float) -
 
 def find_overlaps(text: str, index: SeedIndex, min_words: int, similarity: float) -> list[tuple[int, int, int, int]]:
     """For each item found in a text: its id, the words of the overlap, those equal, and where it starts."""
-    doc = np.array([index.numbers.get(w, 0) for w in _WORDS.findall(text.lower())], dtype=np.int64)
+    doc = np.array([*map(index.numbers.get, _WORDS.findall(text.lower()), repeat(0))], dtype=np.int64)
     diagonals = set()
-    for mask, (values, owner, place) in zip(MASKS, index.seeds):
+    for mask, (values, owner, place), leading in zip(MASKS, index.seeds, index.leading):
         hashes = _seed_hashes(doc, mask)
-        left, right = np.searchsorted(values, hashes), np.searchsorted(values, hashes, side="right")
-        for at in np.flatnonzero(right > left):
-            diagonals.update((int(owner[k]), int(at - place[k])) for k in range(left[at], right[at]))
+        likely = np.flatnonzero(leading[hashes >> np.uint64(64 - _LEADING)])
+        left, right = (np.searchsorted(values, hashes[likely], side=side) for side in ("left", "right"))
+        for i in np.flatnonzero(right > left):
+            diagonals.update((int(owner[k]), int(likely[i] - place[k])) for k in range(left[i], right[i]))
     best: dict[int, tuple[int, int, int]] = {}
     for item, shift in diagonals:
         start, length, equal = _aligned(doc, index.items[item][1], shift, similarity)
