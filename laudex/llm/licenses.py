@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -33,7 +35,7 @@ TEMPLATES = {
 
 def normalised_words(text: Column) -> Column:
     """Lower-cased runs of letters and digits."""
-    return F.filter(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), lambda w: w != "")
+    return F.array_remove(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), "")
 
 
 def bigrams(words: Column) -> Column:
@@ -42,12 +44,26 @@ def bigrams(words: Column) -> Column:
     return F.array_distinct(F.when(F.size(words) > 1, F.slice(pairs, 1, F.size(words) - 1)).otherwise(words))
 
 
+def telling_words(grams: list[str], ratio: float) -> list[str]:
+    """Words of a template of which every similar line has one.
+
+    A similar line shares at least ``ratio`` of the bigrams. So words are added, the longest
+    first, until the bigrams without any of them are fewer than that.
+    """
+    chosen: list[str] = []
+    for word in sorted({w for g in grams for w in g.split()}, key=lambda w: (-len(w), w)):
+        if sum(not set(g.split()) & set(chosen) for g in grams) < ratio * len(grams):
+            break
+        chosen.append(word)
+    return chosen
+
+
 def license_lines(docs: DataFrame, templates: dict[str, tuple[str, ...]] | None = None, similarity: float = 0.8) -> DataFrame:
     """Find lines that state a licence.
 
     Every line is compared to the templates whose number of word bigrams allows the wanted Dice
-    coefficient at all; most lines are too long or too short for every template and are dropped
-    before their bigrams are made. Returns one row per document id and licence found: ``doc_id``,
+    coefficient at all. Texts and lines without any of the words that a similar line must have are
+    dropped before. Returns one row per document id and licence found: ``doc_id``,
     ``license``, ``similarity`` (of the nearest line) and ``line``. Of equally near licences in a
     line, the first by name is taken. Null and empty texts and lines without words give nothing.
     Other columns are ignored.
@@ -61,9 +77,15 @@ def license_lines(docs: DataFrame, templates: dict[str, tuple[str, ...]] | None
     sizes = [len(grams) for _, grams in known]
     fewest, most = min(sizes) * ratio, max(sizes) / ratio
 
-    lines = docs.where(F.col("text").isNotNull()).select("doc_id", F.explode(F.array_distinct(F.split("text", r"\R"))).alias("line"))
-    # A bigram takes 3 characters or more with its blank; a line below that size has too few words.
-    words = lines.where(F.length("line") >= F.lit(int(fewest))).withColumn("words", normalised_words(F.col("line")))
+    telling = {w for _, grams in known for w in telling_words(grams, ratio)}
+    telling = sorted(w for w in telling if not any(other in w for other in telling - {w}))
+
+    def may_fit(text: str) -> Column:
+        """Whether a text has a telling word; the array makes one lower-cased copy for all of them."""
+        return F.exists(F.array(F.lower(text)), lambda t: reduce(Column.__or__, [t.contains(w) for w in telling]))
+
+    lines = docs.where(may_fit("text")).select("doc_id", F.explode(F.array_distinct(F.split("text", r"\R"))).alias("line"))
+    words = lines.where(may_fit("line")).withColumn("words", normalised_words(F.col("line")))
     # Repeated words can lower the number of distinct bigrams, so only the lower bound holds for words.
     grams = words.where(F.size("words") >= F.greatest(F.lit(fewest), F.lit(1))).select("doc_id", "line", bigrams(F.col("words")).alias("grams"))
     grams = grams.where(F.size("grams").between(fewest, most))
