@@ -6,8 +6,9 @@ path lookup on that binary value.
 
 Strict validity: Spark's ``try_parse_json`` already rejects ``NaN``, single quotes, trailing
 commas, comments, leading zeros and repeated keys, but it ignores text after the first value.
-Wrapping the span as ``[<span>]`` closes that gap: the wrapped text parses to an array of exactly
-one element only when the span is exactly one JSON value.
+Wrapping the span as ``[<span>, "<end mark>"]`` closes that gap: the wrapped text parses to an array
+of the value and the mark only when the span is exactly one JSON value. A ``]`` that closes the
+array early leaves the mark out.
 
 Type tests use ``schema_of_variant``, whose result names the JSON type (``STRING``,
 ``BOOLEAN``, ``BIGINT``, ``DECIMAL(p,s)``, ``DOUBLE``, ``ARRAY<...>``, ``OBJECT<...>``, ``VOID``
@@ -52,15 +53,19 @@ def json_span(text: Column) -> Column:
     return F.when(found, text.substr(first, last - first + 1))
 
 
+END_MARK = "fim do documento"
+
+
 def wrapped_parse(span: Column) -> Column:
-    """``[<span>]`` parsed as a variant, or null when that is not valid JSON."""
-    return F.try_parse_json(F.concat(F.lit("["), span, F.lit("]")))
+    """The span and an end mark in one array, parsed as a variant; null when that is not valid JSON."""
+    return F.try_parse_json(F.concat(F.lit("["), span, F.lit(f',"{END_MARK}"]')))
 
 
 def strict_doc(wrapped: Column) -> Column:
     """The single JSON value inside a :func:`wrapped_parse` result; null unless exactly one."""
-    one = F.variant_get(wrapped, "$[1]", "variant").isNull()
-    return F.when(wrapped.isNotNull() & one, F.variant_get(wrapped, "$[0]", "variant"))
+    one = F.coalesce(F.try_variant_get(wrapped, "$[1]", "string") == END_MARK, F.lit(False))
+    last = F.variant_get(wrapped, "$[2]", "variant").isNull()
+    return F.when(wrapped.isNotNull() & one & last, F.variant_get(wrapped, "$[0]", "variant"))
 
 
 def path_of(keys: tuple[str, ...] | list[str]) -> str:
@@ -120,10 +125,15 @@ def as_string(v: Column) -> Column:
 
 
 def as_scalar_text(v: Column) -> Column:
-    """A string's value as written, or a number's or boolean's JSON text; null otherwise."""
-    return F.when(
-        is_string(v) | is_number(v) | is_boolean(v), F.try_variant_get(v, "$", "string")
-    )
+    """A string's value as written, or a number's or boolean's JSON text; null otherwise.
+
+    A parsed number keeps its value and whether it was written with a fraction, so ``4.0`` is not
+    ``4``; further closing zeros are lost.
+    """
+    text = F.try_variant_get(v, "$", "string")
+    fraction = vtype(v).rlike(r"^DECIMAL\(\d+,0\)$") & ~text.contains(".")
+    text = F.when(fraction, F.concat(text, F.lit(".0"))).otherwise(text)
+    return F.when(is_string(v) | is_number(v) | is_boolean(v), text)
 
 
 def as_boolean(v: Column) -> Column:

@@ -208,8 +208,9 @@ class Checker:
             calc = f.get("calcificacoes")
             if isinstance(calc, dict):
                 mtype, mdesc = calc.get("morfologia_tipo"), calc.get("morfologia_descricao")
-                if (mtype == "tipicamente_benigna" and mdesc in self.suspicious) or (
-                    mtype == "morfologia_suspeita" and mdesc in self.benign
+                if isinstance(mdesc, str) and (
+                    (mtype == "tipicamente_benigna" and mdesc in self.suspicious)
+                    or (mtype == "morfologia_suspeita" and mdesc in self.benign)
                 ):
                     out.append(
                         (f"{base}.calcificacoes.morfologia_descricao", "morfologia_incoerente", _compact(mdesc), ERROR)
