@@ -100,7 +100,7 @@ def map_technique(reports: DataFrame) -> DataFrame:
 
 SETTING = (
     (r"(?iu)programa|rastreamento organizado|campanha", "avaliacao_rastreamento_organizado"),
-    (r"(?iu)n[óo]dulo|dor|mastalgia|secre[çc][ãa]o|retra[çc][ãa]o|sintom", "mamografia_diagnostica_mulher_sintomatica"),
+    (r"(?iu)n[óo]dulo|\bdor\b|mastalgia|secre[çc][ãa]o|retra[çc][ãa]o|\bsintom", "mamografia_diagnostica_mulher_sintomatica"),
     (r"(?iu)rastreamento|assintom[áa]tica|rotina|check-?up", "mamografia_diagnostica_rastreamento_oportunistico_mulher_assintomatica"),
     (r"(?iu)controle|seguimento|p[óo]s-?operat", "outro"),
 )
@@ -110,7 +110,7 @@ COMPLAINTS = (
     (r"(?iu)n[óo]dulo axilar|axila", "nodulo_axilar"),
     (r"(?iu)secre[çc][ãa]o|descarga papilar", "secrecao_papilar"),
     (r"(?iu)retra[çc][ãa]o|altera[çc][ãa]o (?:de pele|do mamilo)|pele", "alteracoes_pele_mamilo"),
-    (r"(?iu)mastodinia|mastalgia|dor", "mastodinia"),
+    (r"(?iu)mastodinia|mastalgia|\bdor\b", "mastodinia"),
     (r"(?iu)inflama|hiperemia|calor local", "sintomas_inflamacao"),
 )
 
@@ -154,20 +154,25 @@ def map_history(reports: DataFrame) -> DataFrame:
     def measure(word: str) -> Column:
         return _number(_first(r"(?iu)" + word + r"\s*:?\s*(\d+(?:[.,]\d+)?)", t))
 
+    def stated(pattern: str) -> Column:
+        """True where the text says so, false where it denies it, null where it is silent."""
+        denied = r"(?iu)\b(?:sem|nega|n[ãa]o|aus[êe]ncia de)\s[^\n.,;]{0,30}(?:" + pattern + ")"
+        return F.when(t.rlike(denied), F.lit(False)).when(t.rlike("(?iu)" + pattern), F.lit(True))
+
     family = _first(r"(?iu)hist[óo]ria familiar[^\n.]*?c[âa]ncer de mama[^\n.]*?\(?(m[ãa]e|irm[ãa]|tia|av[óo]|filha|prima)", t)
     return reports.select(
         *KEY,
         measure("peso").alias("peso"),
         measure("altura").alias("altura"),
         measure("IMC").alias("imc"),
-        t.rlike(r"(?iu)reposi[çc][ãa]o hormonal|\bTRH\b").alias("terapia_reposicao_hormonal"),
-        t.rlike(r"(?iu)hist[óo]ria familiar[^\n.]*c[âa]ncer de mama").alias("historia_familiar_cancer_mama"),
+        stated(r"reposi[çc][ãa]o hormonal|\bTRH\b").alias("terapia_reposicao_hormonal"),
+        stated(r"hist[óo]ria familiar[^\n.]*c[âa]ncer de mama").alias("historia_familiar_cancer_mama"),
         family.alias("familiar"),
-        F.array_compact(F.array(*[F.when(t.rlike(r"\b" + g), F.lit(g)) for g in GENES])).alias("mutacoes"),
-        t.rlike(r"(?iu)bi[óo]psia (?:percut[âa]nea )?pr[ée]via").alias("biopsia_percutanea_previa"),
-        t.rlike(r"(?iu)cirurgia (?:pr[ée]via|conservadora|de les[ãa]o benigna)|nodulectomia").alias("cirurgia_previa_lesoes_benignas"),
-        t.rlike(r"(?iu)pr[óo]tese|mamoplastia de aumento|mastoplastia aditiva|implante").alias("mastoplastia_aditiva_previa"),
-        t.rlike(r"(?iu)mamoplastia redutora|mastoplastia redutora").alias("mastoplastia_redutora_previa"),
+        F.array_compact(F.array(*[F.when(t.rlike(r"\b" + g + r"\b(?![^\n.;,]{0,20}(?iu)negativ)"), F.lit(g)) for g in GENES])).alias("mutacoes"),
+        stated(r"bi[óo]psia (?:percut[âa]nea )?pr[ée]via").alias("biopsia_percutanea_previa"),
+        stated(r"cirurgia (?:pr[ée]via|conservadora|de les[ãa]o benigna)|nodulectomia").alias("cirurgia_previa_lesoes_benignas"),
+        stated(r"pr[óo]tese|mamoplastia de aumento|mastoplastia aditiva|implante").alias("mastoplastia_aditiva_previa"),
+        stated(r"mamoplastia redutora|mastoplastia redutora").alias("mastoplastia_redutora_previa"),
     )
 
 
@@ -188,6 +193,8 @@ def _finding_lines(text: Column) -> Column:
     """Non-negated finding sentences of the analysis section, wrapped lines joined."""
     body = F.coalesce(section(text, "AN[ÁA]LISE"), section(text, "ACHADOS"), F.lit(""))
     joined = F.regexp_replace(body, r",[ \t]*\r?\n[ \t]*", ", ")
+    # A line that goes on in lower case or with a number belongs to the sentence before it.
+    joined = F.regexp_replace(joined, r"(?<=[^.:;\s])[ \t]*\r?\n[ \t]*(?=[\p{Ll}\d(])", " ")
     lines = F.split(joined, r"\r?\n")
     kinds = F.transform(lines, lambda l: F.struct(l.alias("texto"), _choose(l, FINDING_TYPES).alias("tipo")))
     return F.filter(kinds, lambda k: k["tipo"].isNotNull() & ~k["texto"].rlike(NEGATION))
@@ -269,24 +276,25 @@ MASS_DENSITY = (
     (r"(?iu)baixa densidade|hipodens", "baixa_densidade"),
     (r"(?iu)gordura", "contem_gordura"),
 )
-# Calcification morphologies: the first nine typically benign, the last five suspicious.
+# Calcification morphologies: the first five suspicious, the others typically benign. A text that
+# names both kinds counts as suspicious.
 CALC_MORPHOLOGY = (
+    (r"(?iu)heterogeneamente grosseir|grosseir[ao]s? (?:e )?heterog", "heterogeneamente_grosseiras"),
+    (r"(?iu)amorf", "amorfas"),
+    (r"(?iu)pleom[óo]rfic", "finamente_pleomorficas"),
+    (r"(?iu)lineares finas", "lineares_finas"),
+    (r"(?iu)ramificad", "ramificadas"),
     (r"(?iu)anelar|casca de ovo", "anelar"),
     (r"(?iu)\bredond|puntiform", "redonda"),
     (r"(?iu)cut[âa]ne|de pele", "pele"),
     (r"(?iu)vascular", "vascular"),
-    (r"(?iu)pipoca|grosseiras? (?!heterog)", "grosseira_pipoca"),
+    (r"(?iu)pipoca|grosseiras?\b", "grosseira_pipoca"),
     (r"(?iu)distr[óo]fic", "distrofica"),
     (r"(?iu)leite de c[áa]lcio", "leite_calcio"),
     (r"(?iu)sutura", "suturas"),
     (r"(?iu)tipicamente benign", "outras_tipicamente_benignas"),
-    (r"(?iu)heterogeneamente grosseir|grosseiras heterog", "heterogeneamente_grosseiras"),
-    (r"(?iu)amorf", "amorfas"),
-    (r"(?iu)pleom[óo]rfic", "finamente_pleomorficas"),
-    (r"(?iu)lineares finas", "lineares_finas"),
-    (r"(?iu)ramificad", "ramificadas"),
 )
-SUSPICIOUS_MORPHOLOGY = tuple(v for _, v in CALC_MORPHOLOGY[9:])
+SUSPICIOUS_MORPHOLOGY = tuple(v for _, v in CALC_MORPHOLOGY[:5])
 CALC_DISTRIBUTION = (
     (r"(?iu)agrupad", "agrupadas"),
     (r"(?iu)segmentar", "segmentar"),
@@ -349,11 +357,13 @@ def map_size(reports: DataFrame) -> DataFrame:
     """Each finding's largest diameter in millimetres and its change since the prior exam."""
     f = split_findings(reports)
     t = F.col("texto")
-    mm = F.transform(
-        F.regexp_extract_all(t, F.lit(r"(\d+(?:[.,]\d+)?)\s*(?:x\s*\d+(?:[.,]\d+)?\s*)*mm(?! do mamilo)"), 1), _number
-    )
-    cm = F.transform(F.regexp_extract_all(t, F.lit(r"(\d+(?:[.,]\d+)?)\s*cm\b"), 1), lambda x: _number(x) * 10)
-    sizes = F.concat(mm, cm)
+
+    def sides(unit: str, factor: int) -> Column:
+        """Every number of each ``a x b x c`` measure in a unit, in millimetres."""
+        measures = F.regexp_extract_all(t, F.lit(r"(\d+(?:[.,]\d+)?(?:\s*x\s*\d+(?:[.,]\d+)?)*)\s*" + unit + r"\b(?! do mamilo)"), 1)
+        return F.transform(F.flatten(F.transform(measures, lambda m: F.split(m, r"\s*x\s*"))), lambda n: _number(n) * factor)
+
+    sizes = F.concat(sides("mm", 1), sides("cm", 10))
     return f.select(
         *KEY,
         "posicao",
