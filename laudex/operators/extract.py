@@ -31,9 +31,9 @@ SYSTEM_MESSAGE = (
     "Você estrutura laudos de mamografia em JSON seguindo exatamente o template fornecido. "
     "Responda somente com o JSON."
 )
-REPORT_HEADING = "LAUDO A ESTRUTURAR:"
+REPORT_HEADING = "Texto do laudo:"
 SEPARATOR = "-" * 40
-JSON_ONLY_REMINDER = "Retorne APENAS o JSON estruturado, sem texto antes ou depois."
+JSON_ONLY_REMINDER = "A resposta deve começar com { e terminar com }; não acrescente comentários."
 
 Client = Callable[[list[dict], dict], str]
 

@@ -186,50 +186,6 @@ def findings_explode(calls: DataFrame) -> DataFrame:
     )
 
 
-_READERS = {
-    "string": jsonv.as_string,
-    "enum": jsonv.as_string,
-    "boolean": jsonv.as_boolean,
-    "float": jsonv.as_double,
-    "int": jsonv.as_int,
-    "array": jsonv.as_string_array,
-    "enum_array": jsonv.as_string_array,
-}
-
-
-def _typed_element(node: dict):
-    return lambda e: _typed(e, node)
-
-
-def _typed(v: Column, node: dict) -> Column:
-    from laudex.spec import parse_notation
-
-    fields = []
-    for key, note in node.items():
-        child = at(v, key)
-        if isinstance(note, dict):
-            value = _typed(child, note)
-        elif isinstance(note, list) and note and isinstance(note[0], dict):
-            value = F.transform(jsonv.as_array(child), _typed_element(note[0]))
-        else:
-            value = _READERS[parse_notation((key,), note).kind](child)
-        fields.append(value.alias(key))
-    return F.when(jsonv.is_present(v), F.struct(*fields))
-
-
-def typed_document(doc: Column, spec: Spec | None = None, visit_id: Column | None = None) -> Column:
-    """The document projected onto the whole template as one typed struct.
-
-    Wrong JSON types read as null, extra keys are dropped. When ``visit_id`` is given it
-    replaces the document's own ``cd_atendimento``.
-    """
-    spec = spec or mammography()
-    typed = _typed(doc, spec.template)
-    if visit_id is not None:
-        typed = typed.withField("cd_atendimento", visit_id)
-    return typed
-
-
 def typed_report(calls: DataFrame, spec: Spec | None = None) -> DataFrame:
     """Every parsed reply as one typed nested record of the template, stamped with the call's id.
 
@@ -237,7 +193,6 @@ def typed_report(calls: DataFrame, spec: Spec | None = None) -> DataFrame:
     keys are dropped, and a value whose JSON type cannot be read as its leaf type (a string
     in a number or boolean leaf, a fraction in an int leaf) becomes null on its own, while
     the rest of the record is kept. Numbers in string leaves are read as their text.
-    :func:`typed_document` is the stricter, expression-built variant for single fields.
     """
     spec = spec or mammography()
     typed = F.from_json(F.col("laudo_estruturado"), spec.spark_type())

@@ -10,10 +10,14 @@ is distributed: see :func:`global_row_number`.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from laudex import session
+from laudex.sources.sinks import materialize_once
+
 SUSPICIOUS = ("4", "5")
 REVIEW_THRESHOLD = 0.7
 SUCCESS_TARGET = 0.95
@@ -33,14 +37,20 @@ def utc_date(ts: Column) -> Column:
 
 
 def percent(part: Column, whole: Column, places: int = 2) -> Column:
-    """``100 * part / whole`` rounded half up, computed in decimal so ties round exactly."""
-    q = F.lit(100).cast("decimal(38,0)") * part.cast("decimal(38,0)") / whole.cast("decimal(38,0)")
-    return F.when(whole > 0, F.round(q, places).cast("double"))
+    """``100 * part / whole`` rounded half up once, in whole numbers."""
+    return _rounded(part, whole, 100, places)
 
 
 def ratio(part: Column, whole: Column, places: int) -> Column:
-    q = part.cast("decimal(38,0)") / whole.cast("decimal(38,0)")
-    return F.when(whole > 0, F.round(q, places).cast("double"))
+    """``part / whole`` rounded half up once, in whole numbers."""
+    return _rounded(part, whole, 1, places)
+
+
+def _rounded(part: Column, whole: Column, factor: int, places: int) -> Column:
+    """``factor * part / whole``: the whole number of last places, then one exact division."""
+    top = 2 * factor * 10**places * part.cast("long") + whole.cast("long")
+    bottom = F.nullif(2 * whole.cast("long"), F.lit(0))
+    return F.when(whole > 0, (top - top % bottom) / bottom / F.lit(float(10**places)))
 
 
 def is_suspicious(birads: Column | None = None) -> Column:
@@ -250,14 +260,17 @@ def global_row_number(df: DataFrame, order: list[Column], name: str) -> DataFram
 
     The rows are range-partitioned and sorted; each row takes its position inside its
     partition from ``monotonically_increasing_id`` and adds the number of rows in all earlier
-    partitions. Only one row per partition (its count) is gathered into a single task. Both
-    branches read the same sorted exchange, which Spark reuses within the query.
+    partitions. Only one row per partition (its count) is gathered into a single task. The
+    sorted rows are written once to the shared folder with their partition numbers, so the
+    counts and the rows cannot come from two different ways of cutting the ranges.
     """
     ordered = df.orderBy(*order).select(
         "*",
         F.spark_partition_id().alias("_pid"),
         F.monotonically_increasing_id().alias("_mid"),
     )
+    spark = df.sparkSession
+    ordered = materialize_once(ordered, f"{session.work_path(spark, 'row_number')}/{uuid.uuid4().hex}")
     local = F.col("_mid") - F.shiftleft(F.col("_pid").cast("long"), 33)
     counts = ordered.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select(
@@ -369,3 +382,8 @@ def result_summary(results: DataFrame) -> DataFrame:
         "processamento_sucesso",
         *[F.when(ok, F.col(c)).alias(c) for c in ("birads", "acr", "num_achados", "tempo_processamento_s")],
     )
+
+
+def preview(results: DataFrame, k: int = 5) -> DataFrame:
+    """The first ``k`` result rows by visit id and order number, for a look at a table."""
+    return results.orderBy(*[F.col(c).asc_nulls_last() for c in ("CD_ATENDIMENTO", "CD_ORDEM", "dt_processamento")]).limit(k)

@@ -154,6 +154,11 @@ def pending_reports(spark, base):
     return runs.pending_reports(read_reports(spark, base), _calls(spark, base), PENDING_MODEL)
 
 
+def preview(spark, base):
+    """A look at the first rows of the results table."""
+    return analytics.preview(results(spark, base))
+
+
 def suspicious_all(spark, base):
     return analytics.suspicious_all(results(spark, base))
 
@@ -270,8 +275,11 @@ def reprocess_failed(spark, base):
 
 
 def resume_batched_run(spark, base):
-    out = session.work_path(spark, "resume_batched_run", base, "lots=16", "lot-rule=exam-key")
-    return reports.resume_batched_run(spark, *_inputs(spark, base), out=out)
+    """Run in lots; a stopped run goes on where it was, and changed tables start a new run."""
+    inputs = _inputs(spark, base)
+    state = [str(part) for df in inputs for part in (df.count(), *sorted(df.inputFiles()))]
+    out = session.work_path(spark, "resume_batched_run", base, "lots=16", "lot-rule=exam-key", *state)
+    return reports.resume_batched_run(spark, *inputs, out=out)
 
 
 def model_compare_summary(spark, base):

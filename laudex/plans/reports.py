@@ -309,14 +309,19 @@ def append_exports(
 ) -> tuple[DataFrame, DataFrame]:
     """Append each not-yet-loaded export file's structured rows to the results table at ``table``.
 
-    A file counts as loaded once its rows are committed and its name is recorded in
-    ``table/_arquivos``; recorded files are skipped, so loading the same files again, one at a
+    A file counts as loaded once its rows are committed, or, where it gives no rows, once its name
+    is recorded in ``table/_arquivos``; loaded files are skipped, so loading the same files again, one at a
     time or all at once, gives the same table, and earlier rows are never touched. Each new
     file's input contract is checked and the offending ids appended to ``table/_contrato``
     without stopping the load. Returns the whole table and this load's offending ids.
     """
     loaded = f"{table}/_arquivos"
     seen = _maybe_read(spark, loaded)
+    # A load that stopped after its rows were committed is known by the rows themselves.
+    rows = _maybe_read(spark, f"{table}/linhas")
+    if rows is not None:
+        named = rows.select("nome_arquivo").distinct()
+        seen = named if seen is None else seen.select("nome_arquivo").unionByName(named)
     fresh = exports if seen is None else exports.join(seen.select("nome_arquivo"), "nome_arquivo", "left_anti")
     fresh = fresh.select("nome_arquivo", "exportado_em", "conteudo")
     bad = export_contract(csv_scan(fresh))

@@ -39,15 +39,6 @@ GROUP BY CD_ATENDIMENTO
 HAVING CD_ATENDIMENTO IS NULL OR count(*) > 1
 """
 
-# Reference SQL (DuckDB dialect) for latency_percentiles' exact columns; the quantiles are
-# approximate in the query and checked against a rank tolerance instead.
-LATENCY_MEANS_SQL = """
-SELECT modelo, count(*) AS chamadas, avg(latencia_s) AS latencia_media_s
-FROM respostas
-WHERE latencia_s IS NOT NULL
-GROUP BY modelo
-"""
-
 
 def call_log_duplicates(calls: DataFrame) -> DataFrame:
     """Calls logged more than once for the same report, model and attempt."""

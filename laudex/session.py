@@ -11,20 +11,6 @@ import hashlib
 
 from pyspark.sql import SparkSession
 
-RECOMMENDED_CONF = {
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.coalescePartitions.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.ansi.enabled": "true",
-}
-
-
-def apply_recommended_conf(spark: SparkSession) -> None:
-    """Set the runtime settings the jobs assume: AQE with skew handling and UTC session time."""
-    for key, value in RECOMMENDED_CONF.items():
-        spark.conf.set(key, value)
-
 
 def checkpoint_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder; raises when the session has none."""

@@ -22,15 +22,6 @@ def table_overwrite(df: DataFrame, target: str, fmt: str = "parquet") -> None:
         writer.saveAsTable(target)
 
 
-def table_append(df: DataFrame, target: str, fmt: str = "parquet") -> None:
-    """Add rows to a table; existing rows are untouched."""
-    writer = df.write.mode("append").format(fmt)
-    if "/" in target:
-        writer.save(target)
-    else:
-        writer.saveAsTable(target)
-
-
 def table_scan(spark: SparkSession, target: str, fmt: str = "parquet") -> DataFrame:
     """Read a table by catalog name or path."""
     if "/" in target:
