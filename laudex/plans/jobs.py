@@ -31,14 +31,14 @@ def _inputs(spark: SparkSession, base: str):
     return read_reports(spark, base), read_calls(spark, base), read_runs(spark, base)
 
 
-def results(spark: SparkSession, base: str) -> DataFrame:
-    """The results table plan (not written)."""
-    return structure.structure_reports(*_inputs(spark, base))
+def results(spark: SparkSession, base: str, fields: tuple[str, ...] = structure.DERIVED_FIELDS) -> DataFrame:
+    """The results table plan (not written), with the derived ``fields`` that a query reads."""
+    return structure.structure_reports(*_inputs(spark, base), fields=fields)
 
 
-def flagged(spark: SparkSession, base: str) -> DataFrame:
+def flagged(spark: SparkSession, base: str, fields: tuple[str, ...] = structure.DERIVED_FIELDS) -> DataFrame:
     """The results table plan with the validation flag of each row's chosen call."""
-    return reports.flagged_results(*_inputs(spark, base))
+    return reports.flagged_results(*_inputs(spark, base), fields=fields)
 
 
 def structure_reports(spark: SparkSession, base: str) -> DataFrame:
@@ -164,83 +164,83 @@ def suspicious_all(spark, base):
 
 
 def text_search(spark, base):
-    return analytics.text_search(results(spark, base), SEARCH_TERM)
+    return analytics.text_search(results(spark, base, ("birads",)), SEARCH_TERM)
 
 
 def lookup_by_id(spark, base):
-    return analytics.lookup_by_id(results(spark, base), LOOKUP_ID)
+    return analytics.lookup_by_id(results(spark, base, ()), LOOKUP_ID)
 
 
 def suspicious_on_day(spark, base):
-    return analytics.suspicious_on_day(results(spark, base), runs=read_runs(spark, base))
+    return analytics.suspicious_on_day(results(spark, base, ("birads", "acr", "num_achados", "confianca_media")), runs=read_runs(spark, base))
 
 
 def failed_on_day(spark, base):
-    return analytics.failed_on_day(results(spark, base), runs=read_runs(spark, base))
+    return analytics.failed_on_day(results(spark, base, ()), runs=read_runs(spark, base))
 
 
 def low_confidence(spark, base):
-    return analytics.low_confidence(results(spark, base))
+    return analytics.low_confidence(results(spark, base, ("birads", "confianca_media")))
 
 
 def run_stats(spark, base):
-    return analytics.run_stats(results(spark, base))
+    return analytics.run_stats(results(spark, base, ("birads", "acr")))
 
 
 def birads_counts(spark, base):
-    return analytics.birads_counts(results(spark, base))
+    return analytics.birads_counts(results(spark, base, ("birads",)))
 
 
 def error_counts(spark, base):
-    return analytics.error_counts(results(spark, base))
+    return analytics.error_counts(results(spark, base, ()))
 
 
 def quality_gate(spark, base):
-    return analytics.quality_gate(results(spark, base))
+    return analytics.quality_gate(results(spark, base, ("confianca_media",)))
 
 
 def birads_distribution(spark, base):
-    return analytics.birads_distribution(results(spark, base))
+    return analytics.birads_distribution(results(spark, base, ("birads",)))
 
 
 def acr_distribution(spark, base):
-    return analytics.acr_distribution(results(spark, base))
+    return analytics.acr_distribution(results(spark, base, ("acr",)))
 
 
 def findings_distribution(spark, base):
-    return analytics.findings_distribution(results(spark, base))
+    return analytics.findings_distribution(results(spark, base, ("num_achados",)))
 
 
 def suspicious_top(spark, base):
-    return analytics.suspicious_top(results(spark, base))
+    return analytics.suspicious_top(results(spark, base, ("birads", "acr", "num_achados")))
 
 
 def failed_sample(spark, base):
-    return analytics.failed_sample(results(spark, base))
+    return analytics.failed_sample(results(spark, base, ()))
 
 
 def review_sample(spark, base):
-    return analytics.review_sample(results(spark, base))
+    return analytics.review_sample(results(spark, base, ("birads", "acr", "num_achados")))
 
 
 def review_queue(spark, base):
-    return analytics.review_queue(flagged(spark, base))
+    return analytics.review_queue(flagged(spark, base, ("birads", "confianca_media")))
 
 
 def quality_summary(spark, base):
-    return analytics.quality_summary(flagged(spark, base))
+    return analytics.quality_summary(flagged(spark, base, ("birads", "num_achados", "confianca_media")))
 
 
 def daily_triage(spark, base):
-    return analytics.daily_triage(flagged(spark, base))
+    return analytics.daily_triage(flagged(spark, base, ("birads", "confianca_media")))
 
 
 def batch_summary(spark, base):
-    return analytics.batch_summary(results(spark, base))
+    return analytics.batch_summary(results(spark, base, ()))
 
 
 def result_summary(spark, base):
-    return analytics.result_summary(results(spark, base))
+    return analytics.result_summary(results(spark, base, ("birads", "acr", "num_achados")))
 
 
 def findings_json(spark, base):
@@ -267,9 +267,9 @@ def export_results_json(spark, base):
 def reprocess_failed(spark, base):
     """Retry failed first attempts with later ones; the merged table goes to a new folder."""
     reports_df, calls, runs_df = _inputs(spark, base)
-    first = structure.structure_reports(reports_df, calls, runs_df, max_attempt=1)
-    merged = reports.reprocess_failed(first, calls, runs_df)
     target = f"{session.work_path(spark, 'reprocess_failed', base)}/{uuid.uuid4().hex}"
+    first = sinks.materialize_once(structure.structure_reports(reports_df, calls, runs_df, max_attempt=1), f"{target}-primeira")
+    merged = reports.reprocess_failed(first, calls, runs_df)
     merged.write.mode("errorifexists").parquet(target)
     return spark.read.parquet(target)
 

@@ -19,7 +19,9 @@ from laudex.functions import jsonv
 from laudex.functions.jsonv import at
 from laudex.operators.fields import SETTING_PATH, stamped_json
 from laudex.operators.validate import has_errors
-from laudex.plans.structure import DEFAULT_AT, DEFAULT_MODEL, RESULT_COLUMNS, structure_reports
+from laudex.plans.structure import (
+    DEFAULT_AT, DEFAULT_MODEL, DERIVED_FIELDS, RESULT_COLUMNS, attach_results, call_results, structure_reports,
+)
 from laudex.sources import sinks
 from laudex.sources.csv_text import csv_scan
 from laudex.sources.tables import REPORT_COLUMNS, ID_COL, ORDER_COL
@@ -33,10 +35,16 @@ EXPORT_COLUMNS = (
 )
 
 
-def flagged_results(reports: DataFrame, calls: DataFrame, runs: DataFrame, model: str = DEFAULT_MODEL) -> DataFrame:
+def flagged_results(
+    reports: DataFrame,
+    calls: DataFrame,
+    runs: DataFrame,
+    model: str = DEFAULT_MODEL,
+    fields: tuple[str, ...] = DERIVED_FIELDS,
+) -> DataFrame:
     """The results table plus ``tem_erros_validacao`` of each row's chosen call."""
     return structure_reports(
-        reports, calls, runs, model, extra={"tem_erros_validacao": has_errors(F.col("laudo_estruturado"))}
+        reports, calls, runs, model, extra={"tem_erros_validacao": has_errors(F.col("laudo_estruturado"))}, fields=fields
     )
 
 
@@ -131,7 +139,7 @@ def reprocess_failed(
 ) -> DataFrame:
     """Re-extract only the failed, non-blank rows of ``first`` with their later attempts.
 
-    ``first`` is a results table. A retried row takes every derived column from its chosen
+    ``first`` is a stored results table, as it is read more than once. A retried row takes every derived column from its chosen
     call among attempts ``min_attempt`` and later; without such a call it stays as it was.
     Rows not retried pass through unchanged, so no row is lost or doubled.
     """
@@ -147,7 +155,7 @@ def reprocess_failed(
     prior = again.select(*REPORT_COLUMNS, *[F.col(c).alias(f"_prev_{c}") for c in derived])
     redone = structure_reports(
         prior,
-        calls,
+        calls_of(again, calls),
         runs,
         model,
         at,
@@ -163,11 +171,16 @@ def reprocess_failed(
     return kept.select(*RESULT_COLUMNS).unionByName(merged.select(*RESULT_COLUMNS))
 
 
+def calls_of(rows: DataFrame, calls: DataFrame) -> DataFrame:
+    """The logged calls of the exams in ``rows``, so that no other reply is ranked or parsed."""
+    return calls.join(rows.select(ID_COL, ORDER_COL).distinct(), [ID_COL, ORDER_COL], "left_semi")
+
+
 def lot_of(n: int):
     """Lot number 0..n-1 from a hash of the exam key: stable across runs and restarts.
 
-    Rows of one exam share a lot, and so do the exam's logged calls, so each lot reads only
-    its own share of both tables. A visit with many exams spreads over the lots.
+    Rows of one exam share a lot, and so do the exam's logged calls. A visit with many exams
+    spreads over the lots.
     """
     key = F.xxhash64(F.col(ID_COL), F.coalesce(F.col(ORDER_COL), F.lit("")))
     return F.pmod(key, F.lit(n)).cast("int")
@@ -182,6 +195,10 @@ MANIFEST_SCHEMA = T.StructType(
 )
 
 
+#: The manifest's number for the inputs, which are written by lot before the first lot runs.
+INPUTS = -1
+
+
 def completed_units(spark: SparkSession, manifest: str) -> dict[int, str]:
     """Finished units recorded in a manifest: unit number -> folder of its one kept write.
 
@@ -211,7 +228,8 @@ def resume_batched_run(
 ) -> DataFrame:
     """Structure the reports lot by lot under ``out``, skipping lots already finished.
 
-    Each lot is written to a fresh folder ``out/lotes/lote=<i>/<attempt>``; only after the
+    The inputs are first written once, partitioned by lot, so each lot reads only its own share of
+    both tables. Each lot is written to a fresh folder ``out/lotes/lote=<i>/<attempt>``; only after the
     write commits is the lot recorded in ``out/manifest``. A stopped run leaves at most one
     unrecorded folder, which is never read; the restart writes that lot again to a new folder.
     ``max_lots`` limits the lots written by this call (a planned stop). Lots run one after
@@ -219,24 +237,33 @@ def resume_batched_run(
     """
     manifest = f"{out}/manifest"
     done = completed_units(spark, manifest)
-    lotted = reports.withColumn("lote", lot_of(n))
-    lotted_calls = calls.withColumn("_lote", lot_of(n))
+
+    def record(unit: int, folder: str) -> None:
+        row = spark.createDataFrame([(unit, folder, dt.datetime.now(dt.timezone.utc))], MANIFEST_SCHEMA)
+        row.coalesce(1).write.mode("append").parquet(manifest)
+        done[unit] = folder
+
+    inputs = {"laudos": reports.select(*REPORT_COLUMNS), "respostas": calls.filter(F.col("modelo") == F.lit(model))}
+    if INPUTS not in done:
+        folder = f"{out}/entrada/{uuid.uuid4().hex}"
+        for name, df in inputs.items():
+            df.withColumn("lote", lot_of(n)).write.mode("errorifexists").partitionBy("lote").parquet(f"{folder}/{name}")
+        record(INPUTS, folder)
+
+    def share(name: str, lot: int) -> DataFrame:
+        schema = T.StructType([*inputs[name].schema.fields, T.StructField("lote", T.IntegerType())])
+        return spark.read.schema(schema).parquet(f"{done[INPUTS]}/{name}").filter(F.col("lote") == lot).drop("lote")
+
     written = 0
     for lot in range(n):
         if lot in done:
             continue
         if max_lots is not None and written >= max_lots:
             break
-        rows = lotted.filter(F.col("lote") == lot).drop("lote")
-        lot_calls = lotted_calls.filter(F.col("_lote") == lot).drop("_lote")
-        result = structure_reports(rows, lot_calls, runs, model).withColumn("lote", F.lit(lot))
+        result = structure_reports(share("laudos", lot), share("respostas", lot), runs, model).withColumn("lote", F.lit(lot))
         folder = f"{out}/lotes/lote={lot}/{uuid.uuid4().hex}"
         result.write.mode("errorifexists").parquet(folder)
-        record = spark.createDataFrame(
-            [(lot, folder, dt.datetime.now(dt.timezone.utc))], MANIFEST_SCHEMA
-        )
-        record.coalesce(1).write.mode("append").parquet(manifest)
-        done[lot] = folder
+        record(lot, folder)
         written += 1
     return read_lots(spark, out)
 
@@ -245,9 +272,9 @@ def read_lots(spark: SparkSession, out: str) -> DataFrame:
     """The rows of every finished lot under ``out``."""
     done = completed_units(spark, f"{out}/manifest")
     schema = structure_schema().add("lote", T.IntegerType())
-    if not done:
+    paths = [done[k] for k in sorted(done) if k != INPUTS]
+    if not paths:
         return spark.createDataFrame([], schema)
-    paths = [done[k] for k in sorted(done)]
     return spark.read.schema(schema).parquet(*paths)
 
 
@@ -276,18 +303,14 @@ def structure_schema() -> T.StructType:
 EXPORT_RESULT_COLUMNS = ("nome_arquivo", "linha") + RESULT_COLUMNS
 
 
-def structure_exports(
-    exports: DataFrame, calls: DataFrame, runs: DataFrame, model: str = DEFAULT_MODEL
-) -> DataFrame:
-    """Parse CSV export files and structure their records exactly as report rows are.
+def structure_records(records: DataFrame, results: DataFrame, model: str = DEFAULT_MODEL) -> DataFrame:
+    """Structure the records of CSV export files exactly as report rows are.
 
-    Records of different files never merge: the file name and record number travel with each
+    ``results`` are the parsed calls (see :func:`~laudex.plans.structure.call_results`). Records of different files never merge: the file name and record number travel with each
     row through the plan.
     """
-    records = csv_scan(exports)
     keep = REPORT_COLUMNS + ("nome_arquivo", "linha")
-    out = structure_reports(records, calls, runs, model, keep=keep)
-    return out.select(*EXPORT_RESULT_COLUMNS)
+    return attach_results(records, results, model, keep=keep).select(*EXPORT_RESULT_COLUMNS)
 
 
 def export_contract(records: DataFrame) -> DataFrame:
@@ -324,9 +347,10 @@ def append_exports(
         seen = named if seen is None else seen.select("nome_arquivo").unionByName(named)
     fresh = exports if seen is None else exports.join(seen.select("nome_arquivo"), "nome_arquivo", "left_anti")
     fresh = fresh.select("nome_arquivo", "exportado_em", "conteudo")
-    bad = export_contract(csv_scan(fresh))
+    records = sinks.materialize_once(csv_scan(fresh), f"{table}/_lidos/{uuid.uuid4().hex}")
+    bad = export_contract(records)
     bad.write.mode("append").parquet(f"{table}/_contrato")
-    structure_exports(fresh, calls, runs, model).write.mode("append").parquet(f"{table}/linhas")
+    structure_records(records, call_results(calls_of(records, calls), runs, model), model).write.mode("append").parquet(f"{table}/linhas")
     fresh.select("nome_arquivo", "exportado_em").write.mode("append").parquet(loaded)
     return spark.read.parquet(f"{table}/linhas"), bad
 

@@ -45,7 +45,8 @@ def call_log_duplicates(calls: DataFrame) -> DataFrame:
     keys = [ID_COL, ORDER_COL, "modelo", "tentativa"]
     grouped = calls.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("chamadas"),
-        F.countDistinct("resposta").alias("respostas_distintas"),
+        # Digests stand for the replies, so the texts themselves are not shuffled.
+        F.countDistinct(F.unhex(F.sha2("resposta", 256))).alias("respostas_distintas"),
         F.min("id_chamada").alias("primeiro_id"),
     )
     return grouped.filter(F.col("chamadas") > 1)
@@ -148,20 +149,19 @@ def input_contract(reports: DataFrame, id_col: str = ID_COL, text_col: str = TEX
     )
 
 
-def _review(threshold: float) -> Column:
-    return F.coalesce(
-        is_suspicious() | (F.col("confianca_media") < F.lit(threshold)) | F.col("tem_erros_validacao"),
-        F.lit(False),
-    )
-
-
 def compared_calls(
-    reports: DataFrame, calls: DataFrame, runs: DataFrame, model_a: str, model_b: str
+    reports: DataFrame,
+    calls: DataFrame,
+    runs: DataFrame,
+    model_a: str,
+    model_b: str,
+    fields: tuple[str, ...] = KEY_FIELDS,
+    validated: bool = False,
 ) -> DataFrame:
     """Exam keys of non-blank report rows with a chosen call under both models, side by side.
 
-    Each side carries the chosen call's success, key fields, confidence, latency and
-    validation flag, prefixed ``a_`` and ``b_``.
+    Each side carries the chosen call's success, latency and ``fields``, prefixed ``a_`` and
+    ``b_``, and with ``validated`` also whether its document breaks the template.
     """
     exams = (
         reports.filter(~jsonv.is_blank(F.col(TEXT_COL)) & F.col(ORDER_COL).isNotNull())
@@ -170,14 +170,13 @@ def compared_calls(
     )
 
     def side(model: str, prefix: str) -> DataFrame:
-        flag = {"tem_erros_validacao": has_errors(F.col("laudo_estruturado"))}
-        res = call_results(calls, runs, model, extra=flag)
-        fields = ("tempo_processamento_s", *KEY_FIELDS, "confianca_media", "tem_erros_validacao")
+        flag = {"tem_erros_validacao": has_errors(F.col("laudo_estruturado"))} if validated else {}
+        res = call_results(calls, runs, model, extra=flag, fields=fields)
         return res.select(
             F.col("_c_id").alias(f"{prefix}id"),
             F.col("_c_ordem").alias(f"{prefix}ordem"),
             F.col("_c_kind").isNull().alias(f"{prefix}sucesso"),
-            *[F.col(c).alias(prefix + c) for c in fields],
+            *[F.col(c).alias(prefix + c) for c in ("tempo_processamento_s", *fields, *flag)],
         )
 
     a, b = side(model_a, "a_"), side(model_b, "b_")
@@ -194,35 +193,25 @@ def model_compare_summary(
     threshold: float = REVIEW_THRESHOLD,
 ) -> DataFrame:
     """Per model, over the exams both structured: successes, failures, latency, confidence, review."""
-    both = compared_calls(reports, calls, runs, model_a, model_b)
+    both = compared_calls(reports, calls, runs, model_a, model_b, ("birads", "confianca_media"), validated=True)
+    sides = {"a_": model_a, "b_": model_b}
 
-    def stats(model: str, p: str) -> DataFrame:
-        renamed = both.select(
-            F.col(f"{p}sucesso").alias("ok"),
-            F.col(f"{p}tempo_processamento_s").alias("lat"),
-            F.col(f"{p}birads").alias("birads"),
-            F.col(f"{p}confianca_media").alias("confianca_media"),
-            F.col(f"{p}tem_erros_validacao").alias("tem_erros_validacao"),
-        )
-        ok = F.col("ok")
-        return renamed.agg(
-            F.lit(model).alias("modelo"),
+    def stats(p: str) -> Column:
+        ok, confidence = F.col(f"{p}sucesso"), F.col(f"{p}confianca_media")
+        review = is_suspicious(F.col(f"{p}birads")) | (confidence < F.lit(threshold)) | F.col(f"{p}tem_erros_validacao")
+        return F.struct(
             F.count(F.lit(1)).alias("relatorios"),
             F.count_if(ok).alias("sucessos"),
             F.count_if(~ok).alias("falhas"),
-            F.avg("lat").alias("latencia_media_s"),
-            F.avg(F.when(ok, F.col("confianca_media"))).alias("confianca_media"),
-            F.count_if(ok & _review(threshold)).alias("revisao"),
+            F.avg(f"{p}tempo_processamento_s").alias("latencia_media_s"),
+            F.avg(F.when(ok, confidence)).alias("confianca_media"),
+            F.count_if(ok & F.coalesce(review, F.lit(False))).alias("revisao"),
         )
 
-    out = stats(model_a, "a_").unionByName(stats(model_b, "b_"))
-    return out.select(
-        "modelo",
-        *[F.col(c).cast("long").alias(c) for c in ("relatorios", "sucessos", "falhas")],
-        "latencia_media_s",
-        "confianca_media",
-        F.col("revisao").cast("long").alias("revisao"),
-    )
+    # One pass over the joined calls gives both models' figures.
+    totals = both.agg(*[stats(p).alias(p) for p in sides])
+    rows = [F.struct(F.lit(model).alias("modelo"), F.col(f"{p}.*")) for p, model in sides.items()]
+    return totals.select(F.inline(F.array(*rows)))
 
 
 def model_field_agreement(

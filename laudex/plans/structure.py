@@ -84,8 +84,9 @@ def call_results(
     min_attempt: int | None = None,
     max_attempt: int | None = None,
     extra: dict[str, Column] | None = None,
+    fields: tuple[str, ...] = DERIVED_FIELDS,
 ) -> DataFrame:
-    """Chosen calls with their run start, envelope and every field derived from the reply.
+    """Chosen calls with their run start, envelope and the ``fields`` derived from the reply.
 
     ``extra`` maps output names to expressions over the envelope columns (``_doc``,
     ``sucesso``, ``resposta``, ``error_kind`` ...), evaluated here on the call side.
@@ -96,17 +97,14 @@ def call_results(
     env = with_envelope(best)
     ok = F.col("sucesso")
     doc = F.col("_doc")
-    keys = key_field_columns(doc)
-    conf = confidence_columns(doc)
+    values = key_field_columns(doc) | confidence_columns(doc)
     extra = extra or {}
     # Extra columns (possibly Python UDFs) are computed once in a projection, then passed
     # through the fence with the derived fields, so no filter can pull them apart again.
     staged = env.select("*", *[expr.alias(f"_x_{name}") for name, expr in extra.items()])
-    derived = {c: F.when(ok, keys[c]) for c in KEY_FIELDS}
-    derived["confianca_media"] = F.when(ok, conf["confianca_media"])
-    derived["confianca_minima"] = F.when(ok, conf["confianca_minima"])
+    derived = {c: F.when(ok, values[c]) for c in fields}
     derived.update({name: F.col(f"_x_{name}") for name in extra})
-    fenced = jsonv.fenced(staged, derived)
+    fenced = jsonv.fenced(staged, derived) if derived else staged
     return fenced.select(
         "_c_id",
         "_c_ordem",
@@ -135,6 +133,7 @@ def structure_reports(
     max_attempt: int | None = None,
     extra: dict[str, Column] | None = None,
     keep: tuple[str, ...] = REPORT_COLUMNS,
+    fields: tuple[str, ...] = DERIVED_FIELDS,
 ) -> DataFrame:
     """The results table: one row per report row with envelope, key fields and confidence.
 
@@ -143,14 +142,30 @@ def structure_reports(
     start of the chosen call's run, else ``at``. ``extra`` adds call-side columns (see
     :func:`call_results`), null where the row has no call; ``keep`` lists the input columns to
     carry, which must include the seven report columns. Output: the results columns, then the
-    other ``keep`` columns, then the ``extra`` columns.
+    other ``keep`` columns, then the ``extra`` columns. A query that reads only some of the
+    derived columns names them in ``fields``, and the others are neither computed nor returned.
+    """
+    results = call_results(calls, runs, model, min_attempt, max_attempt, extra, fields)
+    return attach_results(reports, results, model, at, keep, (*fields, *(extra or {})))
+
+
+def attach_results(
+    reports: DataFrame,
+    results: DataFrame,
+    model: str = DEFAULT_MODEL,
+    at: dt.datetime = DEFAULT_AT,
+    keep: tuple[str, ...] = REPORT_COLUMNS,
+    derived: tuple[str, ...] = DERIVED_FIELDS,
+) -> DataFrame:
+    """Give every report row the outcome of its call in ``results`` (see :func:`call_results`).
+
+    ``results`` can be a stored table, so that several loads share one parse of the call log.
     """
     rows = reports.select(*keep).withColumn("_blank", jsonv.is_blank(F.col(TEXT_COL)))
     lookup = ~F.col("_blank") & F.col(ORDER_COL).isNotNull() & F.col(ID_COL).isNotNull()
     rows = rows.withColumn(
         "_k_ordem", F.when(lookup, F.col(ORDER_COL)).otherwise(_unmatchable_key(list(keep)))
     )
-    results = call_results(calls, runs, model, min_attempt, max_attempt, extra)
     joined = rows.join(
         results,
         (rows[ID_COL] == results["_c_id"]) & (rows["_k_ordem"] == results["_c_ordem"]),
@@ -173,8 +188,8 @@ def structure_reports(
         F.lit(model).alias("modelo_llm"),
         message.alias("erro_processamento"),
         kind.alias("error_kind"),
-        *[F.col(c) for c in DERIVED_FIELDS],
+        *[F.col(c) for c in derived if c in DERIVED_FIELDS],
         F.col("tempo_processamento_s"),
         *[F.col(c) for c in others],
-        *[F.col(name) for name in (extra or {})],
+        *[F.col(c) for c in derived if c not in DERIVED_FIELDS],
     )

@@ -9,10 +9,15 @@ land once: a stop and a restart from the checkpoint neither lose nor repeat a fi
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
-from laudex.plans.reports import structure_exports
-from laudex.plans.structure import DEFAULT_MODEL
+from laudex import session
+from laudex.plans.reports import structure_records
+from laudex.plans.structure import DEFAULT_MODEL, call_results
+from laudex.sources.csv_text import csv_scan
+from laudex.sources.sinks import materialize_once
 from laudex.sources.tables import EXPORT_SCHEMA
 
 
@@ -30,15 +35,18 @@ def start_export_stream(
     """Start the streaming load from ``landing`` into the Parquet table at ``table``.
 
     With ``available_now`` the query processes what has arrived and stops; otherwise it keeps
-    running and picks up new files as they land.
+    running and picks up new files as they land. The call log is parsed once, at the start, and
+    each batch joins the stored outcome.
     """
+    path = f"{session.work_path(spark, 'parsed_calls', table)}/{uuid.uuid4().hex}"
+    parsed = materialize_once(call_results(calls, runs, model), path)
     source = (
         spark.readStream.schema(EXPORT_SCHEMA)
         .option("maxFilesPerTrigger", files_per_batch)
         .option("latestFirst", "false")
         .parquet(landing)
     )
-    rows = structure_exports(source, calls, runs, model)
+    rows = structure_records(csv_scan(source), parsed, model)
     writer = (
         rows.writeStream.format("parquet")
         .option("path", table)
