@@ -52,74 +52,84 @@ def _calls(spark: SparkSession, base: str) -> DataFrame:
     return read_calls(spark, base)
 
 
+def _spread_calls(spark: SparkSession, base: str) -> DataFrame:
+    """The call log for jobs that parse every reply where they read it.
+
+    Parsing costs far more than moving a reply, so a log in fewer splits than there are cores is
+    dealt over all of them first. A log with enough splits is read as it lies.
+    """
+    calls, cores = _calls(spark, base), spark.sparkContext.defaultParallelism
+    return calls.repartition(cores, "id_chamada") if calls.rdd.getNumPartitions() < cores else calls
+
+
 # -- per call --------------------------------------------------------------------------------
 
 def json_span(spark, base):
-    return envelope.json_span(_calls(spark, base))
+    return envelope.json_span(_spread_calls(spark, base))
 
 
 def json_check(spark, base):
-    return envelope.json_check(_calls(spark, base))
+    return envelope.json_check(_spread_calls(spark, base))
 
 
 def call_envelope(spark, base):
-    return envelope.call_envelope(_calls(spark, base))
+    return envelope.call_envelope(_spread_calls(spark, base))
 
 
 def call_telemetry(spark, base):
-    return envelope.call_telemetry(_calls(spark, base))
+    return envelope.call_telemetry(_spread_calls(spark, base))
 
 
 def key_fields(spark, base):
-    return fields.key_fields(_calls(spark, base))
+    return fields.key_fields(_spread_calls(spark, base))
 
 
 def key_fields_extended(spark, base):
-    return fields.key_fields_extended(_calls(spark, base))
+    return fields.key_fields_extended(_spread_calls(spark, base))
 
 
 def section_confidence(spark, base):
-    return fields.section_confidence(_calls(spark, base))
+    return fields.section_confidence(_spread_calls(spark, base))
 
 
 def confidence_band(spark, base):
-    return fields.confidence_band(_calls(spark, base))
+    return fields.confidence_band(_spread_calls(spark, base))
 
 
 def model_notes(spark, base):
-    return fields.model_notes(_calls(spark, base))
+    return fields.model_notes(_spread_calls(spark, base))
 
 
 def findings_explode(spark, base):
-    return fields.findings_explode(_calls(spark, base))
+    return fields.findings_explode(_spread_calls(spark, base))
 
 
 def typed_report(spark, base):
-    return fields.typed_report(_calls(spark, base))
+    return fields.typed_report(_spread_calls(spark, base))
 
 
 def validate_shape(spark, base):
-    return validate.validate(_calls(spark, base), ("shape",))
+    return validate.validate(_spread_calls(spark, base), ("shape",))
 
 
 def validate_types(spark, base):
-    return validate.validate(_calls(spark, base), ("types",))
+    return validate.validate(_spread_calls(spark, base), ("types",))
 
 
 def validate_enums(spark, base):
-    return validate.validate(_calls(spark, base), ("enums",))
+    return validate.validate(_spread_calls(spark, base), ("enums",))
 
 
 def validate_ranges(spark, base):
-    return validate.validate(_calls(spark, base), ("ranges",))
+    return validate.validate(_spread_calls(spark, base), ("ranges",))
 
 
 def validate_consistency(spark, base):
-    return validate.validate(_calls(spark, base), ("consistency",))
+    return validate.validate(_spread_calls(spark, base), ("consistency",))
 
 
 def validation_flag(spark, base):
-    return validate.validation_flag(_calls(spark, base))
+    return validate.validation_flag(_spread_calls(spark, base))
 
 
 def call_log_duplicates(spark, base):
@@ -127,7 +137,7 @@ def call_log_duplicates(spark, base):
 
 
 def run_report(spark, base):
-    return runs.run_report(read_runs(spark, base), _calls(spark, base))
+    return runs.run_report(read_runs(spark, base), _spread_calls(spark, base))
 
 
 def latency_percentiles(spark, base):
