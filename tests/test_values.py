@@ -10,6 +10,7 @@ import json
 import pytest
 
 from laudex.operators import envelope, fields
+from laudex.operators.extract import ExtractionSpec, blank_guard, prompt_build
 from laudex.plans import analytics, reports, runs, structure
 from laudex.sources.sinks import materialize_once
 from laudex.sources.tables import read_calls, read_exports, read_runs
@@ -195,3 +196,11 @@ def test_stream_goes_on_after_a_stop(spark, data_dir, scratch):
         streamed = stream_structure_exports(spark, f"{scratch}/landing", calls, all_runs, f"{scratch}/table", f"{scratch}/progress")
     loaded, _ = reports.append_exports(spark, exports, calls, all_runs, f"{scratch}/batch")
     assert sorted(rows(streamed, *loaded.columns), key=repr) == sorted(rows(loaded), key=repr)
+
+
+def test_blank_reports_get_no_prompt(spark):
+    texts = h.reports(spark, [(str(i), t, None, None, "1") for i, t in enumerate([None, "", "\t  \x1c", ".", " Laudo {A} "])])
+    assert sorted(rows(blank_guard(texts), "CD_ATENDIMENTO", "vazio")) == [("0", True), ("1", True), ("2", True), ("3", False), ("4", False)]
+    built = {r.CD_ATENDIMENTO: r.mensagens for r in prompt_build(texts, ExtractionSpec(model="made-up")).collect()}
+    assert set(built) == {"3", "4"} and [m.role for m in built["4"]] == ["system", "user"]
+    assert "\n Laudo {A} \n" in built["4"][1].content
