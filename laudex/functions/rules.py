@@ -24,9 +24,9 @@ BIRADS_MEANINGS = (
     ("6", "Malignidade comprovada histologicamente"),
 )
 
-# The first mention of BI-RADS/BIRADS; then, optionally, ® and separators, the word
-# "categoria" and the digit. Only the first mention counts.
-BIRADS_PATTERN = r"(?is)^.*?BI-?RADS(?:®?[\s:\-]*(?:categoria\s*)?([0-6]))?"
+# BI-RADS/BIRADS; then, optionally, ® and separators and the word "categoria"; then the digit.
+# Mentions without a digit, as in the name of the classification, are passed over.
+BIRADS_PATTERN = r"(?i)BI-?RADS®?[\s:\-]*(?:categoria\s*)?([0-6])"
 
 # An explicit "ACR <letter>" not followed by another letter.
 ACR_PATTERN = r"(?i)ACR\s*([A-D])(?!\p{L})"
@@ -48,7 +48,7 @@ def _escape(phrase: str) -> str:
 
 
 def birads_from_text(text: Column) -> Column:
-    """The BI-RADS digit stated right after the first mention; a letter after it is dropped."""
+    """The digit of the first BI-RADS mention that states one; a letter after it is dropped."""
     digit = F.regexp_extract(text, BIRADS_PATTERN, 1)
     return F.when(digit != "", digit)
 

@@ -28,13 +28,15 @@ def test_text_rules(spark):
         ("3", "Parênquima parcialmente denso (ACR c).\nCONCLUSÃO Negativo.\nImpressão: BIRADS 1\n  Controle anual.  "),
         ("4", "Sem categoria."),
         ("5", None),
+        ("6", "Classificação BI-RADS do ACR: usada abaixo.\nBI-RADS: 0."),
     ]
     rep = h.reports(spark, [(i, t, None, None, "1") for i, t in texts])
     b = {r.CD_ATENDIMENTO: (r.birads_texto, r.significado) for r in normalize.map_birads(rep).collect()}
     assert b["1"] == ("4", "Suspeito (biópsia indicada)") and b["2"][0] == "2" and b["3"][0] == "1"
     assert b["4"] == (None, None) and b["5"] == (None, None)
+    assert b["6"][0] == "0"
     d = {r.CD_ATENDIMENTO: r.acr_texto for r in normalize.map_density(rep).collect()}
-    assert d == {"1": None, "2": "A", "3": "C", "4": None, "5": None}
+    assert d == {"1": None, "2": "A", "3": "C", "4": None, "5": None, "6": None}
     c = {r.CD_ATENDIMENTO: r.conclusao for r in normalize.conclusion_text(rep).collect()}
     assert c["1"] == "BI-RADS® categoria 4B\nBiópsia guiada por ultrassonografia."
     assert c["3"] == "BIRADS 1\n  Controle anual." and c["4"] is None and c["5"] is None
