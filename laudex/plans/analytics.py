@@ -384,6 +384,29 @@ def result_summary(results: DataFrame) -> DataFrame:
     )
 
 
+def load_summary(results: DataFrame) -> DataFrame:
+    """One small table about a load, one row per ``analise`` and ``categoria`` with count and share.
+
+    ``geral`` holds all, successful and failed rows; ``birads``, ``acr`` and ``achados`` (finding
+    counts) divide the successful rows, and ``erro`` the failed ones. The table is read once for
+    its totals and once for the combinations of values, which are few.
+    """
+    ok = F.col("processamento_sucesso")
+    totals = results.agg(F.count("*").alias("total"), F.count_if(ok).alias("sucesso")).withColumn("falha", F.col("total") - F.col("sucesso"))
+    overall = totals.select(
+        F.lit("geral").alias("analise"),
+        F.inline(F.array(*[F.struct(F.lit(c).alias("categoria"), F.col(c).alias("quantidade")) for c in ("total", "sucesso", "falha")])),
+        F.col("total").alias("_base"),
+    )
+    kinds = {"birads": "birads", "acr": "acr", "achados": finding_bucket(F.col("num_achados")), "erro": "error_kind"}
+    cells = results.groupBy(ok.alias("_ok"), *[(F.col(c) if isinstance(c, str) else c).alias(k) for k, c in kinds.items()]).agg(F.count("*").alias("_n"))
+    pairs = {k: F.struct(F.lit(k).alias("analise"), F.col(k).alias("categoria")) for k in kinds}
+    parts = F.when(F.col("_ok"), F.array(*[p for k, p in pairs.items() if k != "erro"])).otherwise(F.array(pairs["erro"]))
+    divided = cells.select("_n", F.inline(parts)).groupBy("analise", "categoria").agg(F.sum("_n").alias("quantidade"))
+    divided = divided.withColumn("_base", F.sum("quantidade").over(Window.partitionBy("analise")))
+    return overall.unionByName(divided).select("analise", "categoria", "quantidade", percent(F.col("quantidade"), F.col("_base")).alias("percentual"))
+
+
 def preview(results: DataFrame, k: int = 5) -> DataFrame:
     """The first ``k`` result rows by visit id and order number, for a look at a table."""
     return results.orderBy(*[F.col(c).asc_nulls_last() for c in ("CD_ATENDIMENTO", "CD_ORDEM", "dt_processamento")]).limit(k)

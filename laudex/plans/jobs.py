@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from laudex import session
 from laudex.operators import envelope, fields, validate
-from laudex.plans import analytics, reports, runs, structure
+from laudex.plans import analytics, clinic, deliveries, reports, runs, structure
 from laudex.sources import sinks
 from laudex.sources.csv_text import csv_scan
 from laudex.sources.tables import read_calls, read_exports, read_reports, read_runs
@@ -292,6 +292,22 @@ def resume_batched_run(spark, base):
     return reports.resume_batched_run(spark, *inputs, out=out)
 
 
+def followup_due(spark, base):
+    return clinic.followup_due(*_inputs(spark, base))
+
+
+def missed_suspicious(spark, base):
+    return clinic.missed_suspicious(results(spark, base, ("birads",)))
+
+
+def ungrounded_facts(spark, base):
+    return clinic.ungrounded_facts(*_inputs(spark, base))
+
+
+def service_audit(spark, base):
+    return clinic.service_audit(*_inputs(spark, base))
+
+
 def model_compare_summary(spark, base):
     return runs.model_compare_summary(*_inputs(spark, base), COMPARE_A, COMPARE_B)
 
@@ -313,6 +329,16 @@ def structure_csv_exports(spark, base):
     return rows
 
 
+def append_deliveries(spark, base):
+    """First load, then all export files, delivered twice; returns what each load added."""
+    reports_df, calls, runs_df = _inputs(spark, base)
+    table = f"{session.work_path(spark, 'append_deliveries', base)}/{uuid.uuid4().hex}"
+    deliveries.first_load(reports_df, calls, runs_df, table)
+    for _ in range(2):
+        deliveries.deliver(read_exports(spark, base), calls, runs_df, table)
+    return deliveries.load_report(spark, table)
+
+
 # -- rules over the report text --------------------------------------------------------------
 
 def _rule(name: str):

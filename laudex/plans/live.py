@@ -1,4 +1,4 @@
-"""A live run: call the model, store its replies once, and save the results table."""
+"""A live run: call the model, store its replies once, save the results table, and sum the load up."""
 
 from __future__ import annotations
 
@@ -15,20 +15,32 @@ from laudex.plans.structure import structure_reports
 from laudex.sources.sinks import materialize_once, table_overwrite, table_scan
 
 
-def live_run(reports: DataFrame, spec: ExtractionSpec, client_factory: Callable[[], Client], table: str, lot_size: int = 500) -> DataFrame:
-    """Structure ``reports`` with live model calls and save the results as ``table``.
+def run_and_save(
+    reports: DataFrame, ask: Callable[[DataFrame], DataFrame], runs: DataFrame, model: str, table: str, lot_size: int = 500, location: str | None = None
+) -> DataFrame:
+    """Structure ``reports`` with the replies that ``ask`` gets for them, and save the results as ``table``.
 
-    Each row with text costs one call. The replies are written to the shared folder before
-    anything reads them, so neither a lost executor nor a later query repeats a finished call's
-    cost. ``lot_size`` is about how many reports one task sends. The table, by name or path,
-    replaces an older one; the returned rows are read from it.
+    ``ask`` takes report rows and returns rows of a call log. The replies are written to the
+    shared folder before anything reads them, so neither a lost executor nor a later query repeats
+    a finished call's cost. ``lot_size`` is about how many reports one task sends. The table, by
+    name (with its files at ``location``, where given) or path, replaces an older one; the
+    returned rows are read from it.
     """
     spark = reports.sparkSession
-    started = dt.datetime.now(dt.timezone.utc)
     lots = reports.repartition(reports.count() // max(1, lot_size) + 1)
     path = f"{session.work_path(spark, 'live_run', table)}/{uuid.uuid4().hex}"
-    replies = materialize_once(llm_extract(lots, spec, client_factory), path)
-    calls = replies.withColumns({"id_chamada": F.monotonically_increasing_id(), "id_execucao": F.lit(1).cast("long")})
-    runs = spark.createDataFrame([(1, started)], "id_execucao long, iniciada_em timestamp")
-    table_overwrite(structure_reports(reports, calls, runs, model=spec.model), table)
+    calls = materialize_once(ask(lots), path)
+    table_overwrite(structure_reports(reports, calls, runs, model=model), table, location=location)
     return table_scan(spark, table)
+
+
+def live_run(reports: DataFrame, spec: ExtractionSpec, client_factory: Callable[[], Client], table: str, lot_size: int = 500) -> DataFrame:
+    """Call a live model once for each row with text, and save the results (see :func:`run_and_save`)."""
+    started = dt.datetime.now(dt.timezone.utc)
+
+    def ask(lots: DataFrame) -> DataFrame:
+        replies = llm_extract(lots, spec, client_factory)
+        return replies.withColumns({"id_chamada": F.monotonically_increasing_id(), "id_execucao": F.lit(1).cast("long")})
+
+    runs = reports.sparkSession.createDataFrame([(1, started)], "id_execucao long, iniciada_em timestamp")
+    return run_and_save(reports, ask, runs, spec.model, table, lot_size)

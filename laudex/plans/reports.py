@@ -339,9 +339,9 @@ def append_exports(
     without stopping the load. Returns the whole table and this load's offending ids.
     """
     loaded = f"{table}/_arquivos"
-    seen = _maybe_read(spark, loaded)
+    seen = read_if_present(spark, loaded)
     # A load that stopped after its rows were committed is known by the rows themselves.
-    rows = _maybe_read(spark, f"{table}/linhas")
+    rows = read_if_present(spark, f"{table}/linhas")
     if rows is not None:
         named = rows.select("nome_arquivo").distinct()
         seen = named if seen is None else seen.select("nome_arquivo").unionByName(named)
@@ -355,7 +355,7 @@ def append_exports(
     return spark.read.parquet(f"{table}/linhas"), bad
 
 
-def _maybe_read(spark: SparkSession, path: str) -> DataFrame | None:
+def read_if_present(spark: SparkSession, path: str) -> DataFrame | None:
     try:
         return spark.read.parquet(path)
     except Exception as exc:

@@ -11,11 +11,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def table_overwrite(df: DataFrame, target: str, fmt: str = "parquet") -> None:
-    """Replace a table, schema included. ``target`` is a catalog name or, with a ``/``, a path."""
+def table_overwrite(df: DataFrame, target: str, fmt: str = "parquet", location: str | None = None) -> None:
+    """Replace a table, schema included. ``target`` is a catalog name or, with a ``/``, a path.
+
+    ``location`` is where the files of a named table go, if not to the warehouse.
+    """
     writer = df.write.mode("overwrite").format(fmt)
     if fmt == "delta":
         writer = writer.option("overwriteSchema", "true")
+    if location:
+        writer = writer.option("path", location)
     if "/" in target:
         writer.save(target)
     else:

@@ -94,6 +94,6 @@ def test_stopped_load_does_not_repeat_rows(spark, data_dir, scratch, monkeypatch
     base = f"{data_dir}/sf0.001"
     inputs = read_exports(spark, base), read_calls(spark, base), read_runs(spark, base)
     first = reports.append_exports(spark, *inputs, f"{scratch}/t")[0].count()
-    plain = reports._maybe_read
-    monkeypatch.setattr(reports, "_maybe_read", lambda s, path: None if path.endswith("_arquivos") else plain(s, path))
+    plain = reports.read_if_present
+    monkeypatch.setattr(reports, "read_if_present", lambda s, path: None if path.endswith("_arquivos") else plain(s, path))
     assert reports.append_exports(spark, *inputs, f"{scratch}/t")[0].count() == first > 0

@@ -34,3 +34,11 @@ def test_one_call_per_report_although_many_queries_read(spark, scratch):
     assert [found[f"{i:03}"].error_kind for i in range(5)] == [None, None, "blank", "blank", "no_json"]
     assert found["000"].birads == "4" and found["000"].CD_ATENDIMENTO == "000"
     assert len(os.listdir(counted)) == 3
+    summary = {(r.analise, r.categoria): (r.quantidade, r.percentual) for r in analytics.load_summary(table).collect()}
+    assert summary == {
+        ("geral", "total"): (5, 100.0), ("geral", "sucesso"): (2, 40.0), ("geral", "falha"): (3, 60.0),
+        ("birads", "4"): (2, 100.0), ("acr", "C"): (2, 100.0), ("achados", "1 achado"): (2, 100.0),
+        ("erro", "blank"): (2, 66.67), ("erro", "no_json"): (1, 33.33),
+    }
+    empty = {r.categoria: (r.quantidade, r.percentual) for r in analytics.load_summary(table.limit(0)).collect()}
+    assert empty == {"total": (0, None), "sucesso": (0, None), "falha": (0, None)}
