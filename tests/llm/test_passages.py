@@ -3,6 +3,7 @@
 import random
 import re
 from collections import Counter
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -106,3 +107,21 @@ def test_leaks_with_replaced_words(spark, docs):
     in_blocks = decontaminate.benchmark_overlaps(texts, benchmark, block_bytes=20).collect()
     assert sorted(map(str, in_blocks)) == sorted(map(str, found))
     assert decontaminate.benchmark_overlaps(docs, benchmark.limit(0)).count() == 0
+
+
+def test_leaks_with_any_words_replaced(spark):
+    """Every way to replace a fifth of the words, for all lengths that no shorter passage covers."""
+    items = {n: [f"n{n}w{i}" for i in range(n)] for n in range(12, 24)}
+    changed = [(n, " ".join("other" if i in gone else w for i, w in enumerate(item))) for n, item in items.items() for gone in combinations(range(n), n // 5)]
+    texts = spark.createDataFrame([(i, t) for i, (_, t) in enumerate(changed)], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(n, " ".join(item)) for n, item in items.items()], "item_id long, text string")
+    found = decontaminate.benchmark_overlaps(texts, benchmark).collect()
+    assert sorted((r.doc_id, r.item_id, r.n_words, r.n_equal) for r in found) == [(i, n, n, n - n // 5) for i, (n, _) in enumerate(changed)]
+
+
+@pytest.mark.parametrize("min_words, similarity", [(5, 0.6), (6, 0.75), (8, 0.5), (10, 0.9), (9, 1.0)])
+def test_seeds_fit_into_every_passage(min_words, similarity):
+    masks = decontaminate.seed_masks(min_words, similarity)
+    for n in range(min_words, 2 * min_words):
+        for gone in combinations(range(n), int((1 - similarity) * n + 1e-9)):
+            assert any(all(c == "0" or at + i not in gone for i, c in enumerate(m)) for m in masks for at in range(n - len(m) + 1))
