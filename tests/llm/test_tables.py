@@ -2,6 +2,7 @@
 
 import os
 import random
+import textwrap
 import zlib
 
 import numpy as np
@@ -83,6 +84,25 @@ def test_license_lines(spark):
     assert licenses.license_lines(docs.limit(0)).count() == 0
 
 
+def test_licenses_in_wrapped_and_running_text(spark):
+    """Notices over several lines, within paragraphs and after other words; the holders are made up for the test."""
+    gpl, mit, bsd2, bsd3 = (licenses.TEMPLATES[n][-1] for n in ("GPL-3.0", "MIT", "BSD-2-Clause", "BSD-3-Clause"))
+    cases = [
+        (textwrap.fill(mit, 75), {"MIT"}),
+        (mit.splitlines()[0], {"MIT"}),
+        ("# " + textwrap.fill(gpl, 72).replace("\n", "\n# "), {"GPL-3.0"}),
+        (textwrap.fill(bsd2, 75), {"BSD-2-Clause"}),
+        (textwrap.fill(bsd3.replace("the copyright holder nor", "Example Ltd. nor"), 75), {"BSD-3-Clause"}),
+        ("Copyright 2023 Example Ltd. All rights reserved.", {"all-rights-reserved"}),
+        ("The tool is small. It is licensed under the Apache License, Version 2.0. Have fun with it, and write to us.", {"Apache-2.0"}),
+        ("Licensed under the Apache License, Version 1.1.", set()),
+        ("This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.", {"CC-BY-NC-4.0"}),
+    ]
+    found = licenses.license_lines(spark.createDataFrame([(i, t) for i, (t, _) in enumerate(cases)], "doc_id long, text string")).collect()
+    assert [{r.license for r in found if r.doc_id == i} for i in range(len(cases))] == [names for _, names in cases]
+    assert next(r.line for r in found if r.doc_id == 6) == "licensed under the Apache License, Version 2.0."
+
+
 def test_token_files_round_trip(spark):
     from tokenizers import Tokenizer
 
