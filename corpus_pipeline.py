@@ -20,6 +20,14 @@ COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 LEAST_SCORE = 0.4
 
 
+def with_rows(docs: DataFrame) -> DataFrame:
+    """The documents with a ``row`` number, which tells repeated ids apart.
+
+    They are written once: numbers made anew in each job would change with the number of cores.
+    """
+    return stored(docs.select(*COLUMNS).withColumn("row", F.monotonically_increasing_id()), "numbered")
+
+
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents in no language that the model can tell; the others keep all their columns."""
     model = language.train_language_model(docs)
@@ -29,8 +37,7 @@ def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of linked fingerprints: the one with the smallest id."""
-    # The row number tells repeated ids apart; it is the same in each read of the same files.
-    numbered = docs.select(*COLUMNS).withColumn("row", F.monotonically_increasing_id())
+    numbered = with_rows(docs)
     groups = simhash.simhash_groups(numbered, keys=("row", "doc_id"))
     first = groups.groupBy("component_id").agg(F.min_by("row", F.struct(F.col("doc_id").isNull(), "doc_id", "row")).alias("row"))
     return numbered.join(first, "row", "left_semi").select(*COLUMNS)
@@ -38,14 +45,14 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold a passage of a benchmark item."""
-    numbered = docs.select(*COLUMNS).withColumn("row", F.monotonically_increasing_id())
+    numbered = with_rows(docs)
     leaks = decontaminate.benchmark_overlaps(numbered, table(spark, sf_dir, "benchmark"), key="row")
     return numbered.join(leaks, "row", "left_anti").select(*COLUMNS)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take each document as often as its source's target weight asks for, or not at all."""
-    numbered = docs.select(*COLUMNS).withColumn("row", F.monotonically_increasing_id())
+    numbered = with_rows(docs)
     copies = mixing.mix_sources(numbered, keys=("row",)).where("copies > 0").select("row", "copies")
     return numbered.join(copies, "row").withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies")))).select(*COLUMNS)
 
