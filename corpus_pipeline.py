@@ -39,7 +39,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """Keep one document of each group of linked fingerprints: the one with the smallest id."""
     numbered = with_rows(docs)
     groups = simhash.simhash_groups(numbered, keys=("row", "doc_id"))
-    first = groups.groupBy("component_id").agg(F.min_by("row", F.struct(F.col("doc_id").isNull(), "doc_id", "row")).alias("row"))
+    first = groups.groupBy("root").agg(F.min_by("row", F.struct(F.col("doc_id").isNull(), "doc_id", "row")).alias("row"))
     return numbered.join(first, "row", "left_semi").select(*COLUMNS)
 
 

@@ -124,17 +124,18 @@ def simhash_groups(docs: DataFrame, shingle: int = 3, radius: int = 2, keys: tup
     """Group documents whose fingerprints are linked, directly or over others.
 
     Returns one row per row of ``docs``: the ``keys`` (with ``doc_id`` among them),
-    ``fp`` and ``component_id``, the smallest ``doc_id`` in the group. Null and empty texts have fingerprint 0 and
-    are linked like any other. Rows with a null key take part; a group of only such rows has a
-    null id. Other columns of ``docs`` are ignored.
+    ``fp``, ``component_id``, the smallest ``doc_id`` in the group, and ``root``, a fingerprint that
+    only this group has. Null and empty texts have fingerprint 0 and are linked like any other.
+    Rows with a null key take part; a group of only such rows has a null id, and groups with
+    repeated ids can share one, so ``root`` tells groups apart. Other columns of ``docs`` are ignored.
     """
     prints = stored(fingerprints(docs, list(keys), shingle), "fingerprints")
     least = stored(prints.groupBy("fp").agg(F.min("doc_id").alias("least")), "distinct-fingerprints")
     roots = connected_components(fingerprint_links(least.select("fp"), radius)).withColumnRenamed("node", "fp")
     linked = least.join(roots, "fp", "left").withColumn("root", F.coalesce("root", "fp"))
     groups = linked.groupBy("root").agg(F.min("least").alias("component_id"))
-    member = linked.join(groups, "root").select("fp", "component_id")
-    return prints.join(member, "fp").select(*keys, "fp", "component_id")
+    member = linked.join(groups, "root").select("fp", "component_id", "root")
+    return prints.join(member, "fp").select(*keys, "fp", "component_id", "root")
 
 
 def fingerprint_hex(fp: Column) -> Column:

@@ -29,3 +29,10 @@ def test_rows_stay_the_same_when_files_are_split_anew(spark, stage):
     finally:
         spark.conf.unset("spark.sql.files.minPartitionNum")
         spark.conf.unset("spark.sql.files.openCostInBytes")
+
+
+def test_different_texts_with_missing_or_repeated_ids_are_kept(spark):
+    rows = made_up_rows([None, None, None, 7, 7, 8])
+    copies = [rows[0], rows[3]]
+    kept = corpus_pipeline.drop_near_duplicates(spark, spark.createDataFrame(rows + copies, COLUMNS), "").collect()
+    assert sorted(r.text for r in kept) == sorted(r[1] for r in rows)
