@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from laudex.llm import decontaminate, language, licenses, mixing, quality, simhash, substring, tokens, topk, urls
+from laudex.llm import decontaminate, language, lexical, licenses, mixing, quality, simhash, substring, tokens, topk, urls
 from laudex.llm.common import scratch_path, table
 
 
@@ -80,3 +80,8 @@ def near_duplicates(spark: SparkSession, base: str) -> DataFrame:
     """Group all documents by linked SimHash fingerprints."""
     groups = simhash.simhash_groups(table(spark, base, "documents"))
     return groups.select("doc_id", simhash.fingerprint_hex(F.col("fp")).alias("fingerprint"), "component_id")
+
+
+def benchmark_search(spark: SparkSession, base: str) -> DataFrame:
+    """The twenty documents that match each benchmark item's wording best."""
+    return lexical.best_documents(table(spark, base, "documents"), table(spark, base, "benchmark"))
