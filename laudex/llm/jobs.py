@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from laudex.llm import decontaminate, language, lexical, licenses, mixing, quality, simhash, substring, tokens, topk, urls
+from laudex.llm import decontaminate, language, lexical, licenses, mixing, pages, quality, simhash, substring, tokens, topk, urls
 from laudex.llm.common import scratch_path, table
 
 
@@ -24,8 +24,8 @@ URL_RULES = (
 
 def url_verdicts(spark: SparkSession, base: str) -> DataFrame:
     """Judge the address of every web page by the corpus's allow and block rules."""
-    pages = table(spark, base, "pages").select("page_id", "url")
-    return urls.filter_urls(pages, URL_RULES).select("page_id", "host", "path", "rule", "verdict")
+    addresses = table(spark, base, "pages").select("page_id", "url")
+    return urls.filter_urls(addresses, URL_RULES).select("page_id", "host", "path", "rule", "verdict")
 
 
 def benchmark_leaks(spark: SparkSession, base: str) -> DataFrame:
@@ -85,3 +85,8 @@ def near_duplicates(spark: SparkSession, base: str) -> DataFrame:
 def benchmark_search(spark: SparkSession, base: str) -> DataFrame:
     """The twenty documents that match each benchmark item's wording best."""
     return lexical.best_documents(table(spark, base, "documents"), table(spark, base, "benchmark"))
+
+
+def main_texts(spark: SparkSession, base: str) -> DataFrame:
+    """The main text of every web page."""
+    return pages.extract_main_text(table(spark, base, "pages"))
