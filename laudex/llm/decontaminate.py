@@ -12,10 +12,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from laudex.llm.common import slices
+from laudex.llm.common import scratch_path, slices
 
 _WORDS = re.compile(r"\w+")
-_KINDS = (pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.int64())
+_KINDS = (pa.int64(), pa.int32(), pa.int32(), pa.int64())
 _LEADING = 18
 _PAIRS_AT_ONCE = 1 << 18
 _BASE = 0x9E3779B97F4A7C15
@@ -153,14 +153,14 @@ def benchmark_overlaps(
     null and empty texts. ``key`` names another column of whole numbers to return for ``doc_id``.
     Other columns are ignored.
 
-    The items are indexed in blocks of about ``block_bytes``, each of them broadcast in turn, so
-    a large benchmark takes more passes and not more memory.
+    The items are indexed in blocks of about ``block_bytes``. Where there are several, each one's results
+    are written before the next is built, so a large benchmark takes more passes and not more memory.
     """
     spark = docs.sparkSession
     items = benchmark.where("text is not null").select("item_id", "text")
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = size // block_bytes + 1
-    schema = f"{key} long, item_id long, n_words int, n_equal int, at long"
+    schema = f"{key} {docs.schema[key].dataType.simpleString()}, item_id long, n_words int, n_equal int, at long"
 
     def search(block: int) -> DataFrame:
         rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).distinct().collect()
@@ -171,11 +171,13 @@ def benchmark_overlaps(
                 for part in slices(batch, 1, 8 << 20):
                     hits = [(i.as_py(), *hit) for i, t in zip(*part.columns) for hit in find_overlaps(t.as_py(), shared.value, min_words, similarity)]
                     if hits:
-                        yield pa.RecordBatch.from_arrays([pa.array(c, kind) for c, kind in zip(zip(*hits), _KINDS)], names=[key, "item_id", "n_words", "n_equal", "at"])
+                        yield pa.RecordBatch.from_arrays([pa.array(c, kind) for c, kind in zip(zip(*hits), (part.schema.types[0], *_KINDS))], names=[key, "item_id", "n_words", "n_equal", "at"])
 
         return docs.where("text is not null").select(key, "text").mapInArrow(run, schema)
 
-    out = search(0)
-    for block in range(1, blocks):
-        out = out.unionByName(search(block))
-    return out
+    if blocks == 1:
+        return search(0)
+    path = scratch_path(spark, "overlaps")
+    for block in range(blocks):
+        search(block).write.mode("append").parquet(path)
+    return spark.read.schema(schema).parquet(path)

@@ -64,7 +64,7 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), keys: tup
     buckets. No rows are sorted, and the same documents give the same mix, in any order.
 
     Returns one row per row of ``docs``: ``keys``, ``size`` (its words), ``source_size``,
-    ``target`` (of its source), ``copies`` and ``taken`` (words times copies). Null and empty
+    ``target`` (of its source), ``taken`` (words times copies) and ``copies``. Null and empty
     texts have size 0. Equal rows share one hash, so the mix takes all of them or none.
     """
     words = F.coalesce(F.regexp_count("text", F.lit(WORD_PATTERN)), F.lit(0)).cast("long")
@@ -92,4 +92,4 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), keys: tup
     chosen = F.coalesce(place < F.col("threshold"), F.lit(False)).cast("int")
     copies = F.least(F.col("whole") + chosen, F.lit(MOST_COPIES)).alias("copies")
     out = joined(rows, limits).select(*keys, "size", "source_size", "target", copies)
-    return out.withColumn("taken", F.col("size") * F.col("copies"))
+    return out.select(*keys, "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"), "copies")

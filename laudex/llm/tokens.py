@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import re
 import unicodedata
 import zlib
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -16,9 +18,15 @@ from laudex.llm.common import slices, utf8
 _SCHEMA = "doc_id long, shard int, position long, n_tokens long, tokens array<int>"
 
 
+ASCII_SPACE = re.compile("[ \t\n\x0b\f\r]+")
+PUNCTUATION = "".join(chr(c) for c in range(33, 127) if not chr(c).isalnum())
+
+
 def _is_plain(word: str) -> bool:
     """Whether a word has only letters, which are composed and in lower case."""
-    return word.isalpha() and word == word.lower() and unicodedata.is_normalized("NFC", word)
+    if not word.isalpha():
+        return False
+    return word.islower() if word.isascii() else word == word.lower() and unicodedata.is_normalized("NFC", word)
 
 
 class WordEncoder:
@@ -44,40 +52,72 @@ class WordEncoder:
         vocabulary = self.tokenizer.get_vocab(with_added_tokens=True)
         self.ends = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
         self.ends[[i for word, i in vocabulary.items() if word.endswith("</w>")]] = True
-        self.known: dict[bytes, bytes] = {}
+        self.known: dict[str, bytes] = {}
         self.limit = limit
-        self.marks = {mark: self._ids(mark.decode()) for mark in (b".", b",")}
 
     def _ids(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<i4").tobytes()
 
-    def _learn(self, words: set[bytes]) -> None:
-        """Add the ids of new words, given in ASCII lower case."""
-        simple = {w for w in words if w.isalpha() or _is_plain(w.decode())}
-        other = list(words - simple)
-        ids = np.array(self.letters.encode(b" ".join(simple).decode(), add_special_tokens=False).ids, dtype="<i4")
+    def _learn(self, words: set[str]) -> None:
+        """Add the ids of new words."""
+        simple = [w for w in words if _is_plain(w)]
+        other = list(words.difference(simple))
+        (joined,) = self.letters.encode_batch_fast([" ".join(simple)], add_special_tokens=False)
+        ids = np.array(joined.ids, dtype="<i4")
         stops = (np.flatnonzero(self.ends[ids]) + 1) * 4
         data = ids.tobytes()
         codes = map(data.__getitem__, map(slice, np.append(0, stops[:-1]).tolist(), stops.tolist()))
         self.known.update(zip(simple, codes, strict=True))
-        for word, code in zip(other, self.tokenizer.encode_batch_fast([w.decode() for w in other], add_special_tokens=False)):
+        for word, code in zip(other, self.tokenizer.encode_batch_fast(other, add_special_tokens=False)):
             self.known[word] = np.array(code.ids, dtype="<i4").tobytes()
 
-    def encode(self, texts: list[bytes]) -> list[bytes]:
-        """The ids of each UTF-8 text as little-endian 32-bit integers."""
+    def _look_up(self, words: list[str]) -> list[bytes]:
+        """The ids of distinct words."""
         if len(self.known) > self.limit:
             self.known.clear()
-        special = {i: self._ids(t.decode()) for i, t in enumerate(texts) if b"<|" in t}
-        split = [[] if i in special else t.lower().split() for i, t in enumerate(texts)]
-        # Look up each distinct word once; the small table of one call stays in the CPU's cache.
-        distinct = set().union(*split)
-        # A full stop or comma at the end, after an ASCII letter, is a piece of its own.
-        marked = {w for w in distinct if w[-1:] in self.marks and w[-2:-1].isalpha()}
-        words = (distinct - marked).union([w[:-1] for w in marked])
-        self._learn(words.difference(self.known))
-        ids = {word: self.known[word] for word in words}
-        ids.update([(w, ids[w[:-1]] + self.marks[w[-1:]]) for w in marked])
-        return [special[i] if i in special else b"".join(map(ids.__getitem__, words)) for i, words in enumerate(split)]
+        new = {word for word in words if word not in self.known}
+        # Punctuation at the end of a word is a piece of its own.
+        marked = {}
+        for word in new:
+            if word[-1:] in PUNCTUATION:
+                head = word.rstrip(PUNCTUATION)
+                if head and (head[-1].isascii() and head[-1].isalnum() or _is_plain(head)):
+                    marked[word] = head, word[len(head) :]
+        self._learn(new.difference(marked).union(*marked.values()).difference(self.known))
+        self.known.update([(word, self.known[head] + self.known[tail]) for word, (head, tail) in marked.items()])
+        return list(map(self.known.__getitem__, words))
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """All ids of the UTF-8 ``texts`` in a row, and how many belong to each text."""
+        lower, whole = pc.ascii_lower(texts.cast(pa.string())), {}
+        odd = np.logical_or.reduce([pc.match_substring(texts, mark).to_numpy(False) for mark in (b"<|", b"\xcc", b"\xcd")])
+        if odd.any():
+            changed = lower.to_pylist()
+            for i in np.flatnonzero(odd).tolist():
+                text = texts[i].as_py().decode()
+                if "<|" in text:
+                    # No other text has a word like the one that stands for this one.
+                    changed[i] = f"<|{i}"
+                    whole[changed[i]] = self._ids(text)
+                else:
+                    # Capitals and small letters combine with different marks (U+0300 to U+037F, whose
+                    # first byte occurs in no other character), so such words are left as they are.
+                    changed[i] = " ".join([w.lower() if w.isascii() else w for w in ASCII_SPACE.split(text)])
+            lower = pa.array(changed, pa.string())
+        split = pc.ascii_split_whitespace(lower)
+        words = split.flatten().dictionary_encode()
+        distinct = words.dictionary.to_pylist()
+        codes = self._look_up([w for w in distinct if w not in whole])
+        if whole:
+            ids = iter(codes)
+            codes = [whole[w] if w in whole else next(ids) for w in distinct]
+        size = np.fromiter(map(len, codes), dtype=np.int64, count=len(codes)) // 4
+        first, table = np.cumsum(size) - size, np.frombuffer(b"".join(codes), dtype="<i4")
+        place = words.indices.to_numpy()
+        sizes = size[place]
+        ends = np.append(0, np.cumsum(sizes))
+        ids = table[np.repeat(first[place] - ends[:-1], sizes) + np.arange(ends[-1])]
+        return ids, np.diff(ends[split.offsets.to_numpy() - split.offsets[0].as_py()])
 
 
 _ENCODERS: dict[str, WordEncoder] = {}
@@ -107,15 +147,14 @@ def write_tokens(docs: DataFrame, tokenizer: str, path: str, end_id: int = 1) ->
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, position = _encoder(tokenizer), 0
-        end = np.array([end_id], dtype="<i4").tobytes()
         for batch in batches:
             for part in slices(batch, 1, 4 << 20):
-                ids = [i + end for i in encoder.encode(part.column(1).to_pylist())]
-                sizes = np.array([len(i) // 4 for i in ids], dtype=np.int64)
+                ids, sizes = encoder.encode(part.column(1))
+                ids, sizes = np.insert(ids, np.cumsum(sizes), end_id), sizes + 1
                 before = position + np.cumsum(sizes) - sizes
                 position += int(sizes.sum())
                 offsets = np.append(0, np.cumsum(sizes)).astype(np.int32)
-                tokens = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.frombuffer(b"".join(ids), dtype="<i4")))
+                tokens = pa.ListArray.from_arrays(pa.array(offsets), pa.array(ids))
                 yield pa.RecordBatch.from_arrays([part.column(0), pa.array(before), pa.array(sizes), tokens], names=["doc_id", "position", "n_tokens", "tokens"])
 
     # The shard number is that of the task, which holds one range.

@@ -7,7 +7,7 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from laudex.llm.common import stored
@@ -93,15 +93,23 @@ def make_block(ids: np.ndarray, rows: np.ndarray, vectors: np.ndarray) -> Block:
     return Block(ids, rows, vectors, build_cover_tree(vectors.astype(float)))
 
 
+def _longs(scores: np.ndarray) -> np.ndarray:
+    try:
+        return scores.astype(np.int64)
+    except OverflowError:
+        raise OverflowError("an inner product is too large for a 64-bit score") from None
+
+
 def search(queries: Block, data: Block, best: BestScores) -> None:
     """Compare two trees, leaving out pairs of nodes that cannot better any query in the group.
 
     A product of points in two nodes is at most the product of the centres plus what the radii
     add: ``q.p + |q| r_p + |p| r_q + r_q r_p``.
     """
-    # Whole numbers below 2**53 are exact as floats, which multiply much faster.
+    # Whole numbers below 2**53 are exact as floats, which multiply much faster. Python's own whole
+    # numbers have no limit; a score that is wanted but doesn't fit a long stops the search.
     largest = float(np.abs(queries.vectors).max(initial=0)) * float(np.abs(data.vectors).max(initial=0)) * max(1, data.vectors.shape[1])
-    exact = float if largest < 2**52 else np.int64
+    exact = float if largest < 2**52 else np.int64 if largest < 2**62 else object
     left, right = queries.vectors.astype(exact), data.vectors.astype(exact)
 
     def bound(q: CoverNode, p: CoverNode) -> float:
@@ -121,7 +129,7 @@ def search(queries: Block, data: Block, best: BestScores) -> None:
                 fits = np.flatnonzero((scores[i] >= best.worst[query]) & ~own[i])
                 if len(fits):
                     at = p.points[fits]
-                    best.add(query, scores[i, fits].astype(np.int64), data.ids[at], data.rows[at])
+                    best.add(query, _longs(scores[i, fits]), data.ids[at], data.rows[at])
             continue
         if q.children and (not p.children or q.radius >= p.radius):
             pairs = [(bound(child, p), child, p) for child in q.children]
@@ -133,11 +141,16 @@ def search(queries: Block, data: Block, best: BestScores) -> None:
 def whole_vectors(table: DataFrame, scale: int = 256) -> DataFrame:
     """``vec_id``, ``row`` and ``v``: each component times ``scale``, rounded down, as a long.
 
-    Vectors that are null or hold a null, not finite or (after scaling) larger than 2**31
-    component are left out.
+    Vectors that are null or hold a component that is null or not finite are left out. A finite
+    component that doesn't fit a long after scaling is an error.
     """
-    scaled = F.transform("embedding", lambda x: F.floor(x.cast("double") * scale))
-    usable = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x.cast("double")) * scale <= 2**31))
+
+    def whole(x: Column) -> Column:
+        product = x.cast("double") * scale
+        return F.when(F.abs(product) < 2.0**63, F.floor(product)).otherwise(F.raise_error(F.lit("a vector's component is too large")).cast("long"))
+
+    scaled = F.transform("embedding", whole)
+    usable = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x.cast("double")) < float("inf")))
     return table.where(F.col("embedding").isNotNull()).where(usable).select("vec_id", F.monotonically_increasing_id().alias("row"), scaled.alias("v"))
 
 

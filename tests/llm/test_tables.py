@@ -6,6 +6,7 @@ import textwrap
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from laudex.llm import licenses, mixing, tokens, topk, urls
@@ -141,3 +142,26 @@ def test_top_k_matches_brute_force(spark):
 
 def test_words_are_cut_at_ascii_blanks_only():
     assert WORD_PATTERN == r"[^\x20\x09-\x0D]+"
+
+
+def test_word_ids_equal_those_of_whole_texts():
+    from tokenizers import Tokenizer
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    plain, draw = Tokenizer.from_file(path), random.Random(2)
+    signs = "JHTWYjtaeé.,'<|>#%12 \n\t »…ßİΣσ日\x1ḉ̸̱̌̈"
+    texts = ["".join(draw.choices(signs, k=draw.randrange(14))) for _ in range(5000)] + ["a <|endoftext|> B", "<|3"]
+    ids, sizes = tokens.WordEncoder(path, limit=2000).encode(pa.array([t.encode() for t in texts], pa.binary()))
+    for text, found in zip(texts, np.split(ids, np.cumsum(sizes)[:-1])):
+        assert found.tolist() == plain.encode(text, add_special_tokens=False).ids, repr(text)
+
+
+def test_top_k_takes_large_components_and_refuses_scores_beyond_a_long(spark):
+    kind = "vec_id long, embedding array<double>"
+    rows = [(0, [1e7, 1.0]), (1, [1e7, 0.0]), (2, [-1e7, 3.0])]
+    found = topk.nearest(spark.createDataFrame(rows, kind), every=50).collect()
+    assert [tuple(r) for r in found] == [(0, 1, 1, 10**14 * 65536), (0, 2, 2, (-(10**14) + 3) * 65536)]
+    with pytest.raises(Exception, match="too large"):
+        topk.nearest(spark.createDataFrame([(0, [1e12]), (1, [1e12])], kind), every=50).collect()
+    with pytest.raises(Exception, match="too large"):
+        topk.nearest(spark.createDataFrame([(0, [1e200]), (1, [1.0])], kind), every=50).collect()
