@@ -8,12 +8,14 @@ write the replies once (:func:`laudex.sources.sinks.materialize_once`) before an
 reads them, since a task retry repeats its calls.
 
 The caller supplies ``client_factory``: a function of no arguments, called once per
-partition on the executor, that returns ``complete(messages, settings) -> str``. No endpoint
-is configured by default, and report text never reaches logs or error messages.
+partition on the executor, that returns ``complete(messages, settings)``. Its answer is the reply's
+text, or a :class:`Reply` that also knows the server's own times. No endpoint is configured by
+default, and report text never reaches logs or error messages.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 import time
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
@@ -22,6 +24,7 @@ from dataclasses import dataclass, field
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from laudex.functions import jsonv
 from laudex.spec import Spec, mammography, prompt_instructions
@@ -35,7 +38,18 @@ REPORT_HEADING = "Texto do laudo:"
 SEPARATOR = "-" * 40
 JSON_ONLY_REMINDER = "A resposta deve começar com { e terminar com }; não acrescente comentários."
 
-Client = Callable[[list[dict], dict], str]
+
+@dataclass(frozen=True)
+class Reply:
+    """A reply with the server's own times, and the error where the server reports one (``Type: message``)."""
+
+    text: str | None
+    latency_s: float | None = None
+    processed_at: dt.datetime | None = None
+    error: str | None = None
+
+
+Client = Callable[[list[dict], dict], str | Reply | None]
 
 
 @dataclass(frozen=True)
@@ -78,32 +92,37 @@ def user_prompt(text: Column, spec: ExtractionSpec) -> Column:
 def prompt_build(reports: DataFrame, spec: ExtractionSpec, text_col: str = TEXT_COL) -> DataFrame:
     """Chat messages for every non-blank report: a system message, then the user message."""
     rows = reports.filter(~jsonv.is_blank(F.col(text_col)))
-    messages = F.array(
+    return rows.select(ID_COL, ORDER_COL, _messages(F.col(text_col), spec).alias("mensagens"))
+
+
+def _messages(text: Column, spec: ExtractionSpec) -> Column:
+    return F.array(
         F.struct(F.lit("system").alias("role"), F.lit(SYSTEM_MESSAGE).alias("content")),
-        F.struct(F.lit("user").alias("role"), user_prompt(F.col(text_col), spec).alias("content")),
+        F.struct(F.lit("user").alias("role"), user_prompt(text, spec).alias("content")),
     )
-    return rows.select(ID_COL, ORDER_COL, messages.alias("mensagens"))
 
 
 CALL_OUTPUT = (
-    "CD_ATENDIMENTO string, CD_ORDEM string, modelo string, tentativa int, chamado_em timestamp, "
-    "latencia_s double, resposta string, erro_chamada string"
+    "modelo string, tentativa int, chamado_em timestamp, processado_em timestamp, latencia_s double, resposta string, erro_chamada string"
 )
 
 
-def _call_one(client: Client, messages: list[dict], spec: ExtractionSpec) -> tuple:
+def _call_one(client: Client, messages: list[dict], settings: dict, spec: ExtractionSpec) -> tuple:
+    """When the call was made and processed, how long it took, the reply and the error."""
     started = pd.Timestamp.now(tz="UTC")
     last_error = None
     for attempt in range(spec.retries + 1):
         t0 = time.monotonic()
         try:
-            reply = client(messages, spec.settings())
-            return started, time.monotonic() - t0, reply, None
+            reply = client(messages, settings)
+            if not isinstance(reply, Reply):
+                reply = Reply(reply, time.monotonic() - t0)
+            return started, reply.processed_at, reply.latency_s, reply.text, reply.error
         except Exception as exc:  # the error type and message, never the report text
             last_error = f"{type(exc).__name__}: {exc}"
             if attempt < spec.retries:
                 time.sleep(spec.backoff_s * (2**attempt))
-    return started, None, None, last_error
+    return started, None, None, None, last_error
 
 
 def llm_extract(
@@ -111,38 +130,38 @@ def llm_extract(
     spec: ExtractionSpec,
     client_factory: Callable[[], Client],
     text_col: str = TEXT_COL,
+    keys: tuple[str, ...] = (ID_COL, ORDER_COL),
+    metadata: str | None = None,
+    attempt: int = 1,
 ) -> DataFrame:
-    """One model call per non-blank report, in the shape of the call log ``respostas``.
+    """One model call per non-blank report: its ``keys``, then the call as in the log ``respostas``.
 
     Blank texts are filtered out before any call. Each partition builds one client and runs
     at most ``spec.threads`` calls at a time; a call that keeps failing yields a row with
-    ``erro_chamada`` set instead of failing the task.
+    ``erro_chamada`` set instead of failing the task. ``keys`` name the columns that tell which report
+    a reply belongs to. ``metadata`` names a column that the client finds in its settings, under
+    ``metadata``, for what a service wants to know about a request besides its text.
     """
-    prompts = prompt_build(reports, spec, text_col)
+    rows = reports.filter(~jsonv.is_blank(F.col(text_col)))
+    extra = F.col(metadata) if metadata else F.lit(None).cast("string")
+    prompts = rows.select(*keys, _messages(F.col(text_col), spec).alias("_messages"), extra.alias("_metadata"))
+    schema = T.StructType([*rows.select(*keys).schema.fields, *T.StructType.fromDDL(CALL_OUTPUT).fields])
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         client = client_factory()
+
+        def ask(row: tuple) -> tuple:
+            settings = spec.settings() | ({"metadata": row[1]} if metadata else {})
+            return _call_one(client, [{"role": m["role"], "content": m["content"]} for m in row[0]], settings, spec)
+
         with ThreadPoolExecutor(max_workers=max(1, spec.threads)) as pool:
             for batch in batches:
-                msgs = [
-                    [{"role": m["role"], "content": m["content"]} for m in row]
-                    for row in batch["mensagens"]
-                ]
-                done = list(pool.map(lambda m: _call_one(client, m, spec), msgs))
-                yield pd.DataFrame(
-                    {
-                        "CD_ATENDIMENTO": batch["CD_ATENDIMENTO"].values,
-                        "CD_ORDEM": batch["CD_ORDEM"].values,
-                        "modelo": spec.model,
-                        "tentativa": 1,
-                        "chamado_em": [d[0] for d in done],
-                        "latencia_s": [d[1] for d in done],
-                        "resposta": [d[2] for d in done],
-                        "erro_chamada": [d[3] for d in done],
-                    }
-                )
-
-    return prompts.mapInPandas(run, CALL_OUTPUT)
+                done = list(pool.map(ask, zip(batch["_messages"], batch["_metadata"])))
+                calls = pd.DataFrame(done, columns=["chamado_em", "processado_em", "latencia_s", "resposta", "erro_chamada"])
+                calls["processado_em"] = pd.to_datetime(calls["processado_em"], utc=True)
+                yield pd.concat([batch[list(keys)].reset_index(drop=True), calls], axis=1).assign(modelo=spec.model, tentativa=attempt)[schema.names]
+
+    return prompts.mapInPandas(run, schema)
 
 
 def openai_compatible_client(url: str, token: str) -> Callable[[], Client]:

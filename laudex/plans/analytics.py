@@ -410,3 +410,9 @@ def load_summary(results: DataFrame) -> DataFrame:
 def preview(results: DataFrame, k: int = 5) -> DataFrame:
     """The first ``k`` result rows by visit id and order number, for a look at a table."""
     return results.orderBy(*[F.col(c).asc_nulls_last() for c in ("CD_ATENDIMENTO", "CD_ORDEM", "dt_processamento")]).limit(k)
+
+
+def preview_input(reports: DataFrame, k: int = 3) -> DataFrame:
+    """The first ``k`` report rows by visit id, for a look at a table before it is sent to a model."""
+    order = [F.col(c).asc_nulls_last() for c in reports.columns if c in ("CD_ATENDIMENTO", "CD_ORDEM", "DS_LAUDO_MEDICO")]
+    return reports.orderBy(*order).limit(k)

@@ -287,8 +287,7 @@ def reprocess_failed(spark, base):
 def resume_batched_run(spark, base):
     """Run in lots; a stopped run goes on where it was, and changed tables start a new run."""
     inputs = _inputs(spark, base)
-    state = [str(part) for df in inputs for part in (df.count(), *sorted(df.inputFiles()))]
-    out = session.work_path(spark, "resume_batched_run", base, "lots=16", "lot-rule=exam-key", *state)
+    out = session.work_path(spark, "resume_batched_run", base, "lots=16", "lot-rule=exam-key", session.content_key(*inputs))
     return reports.resume_batched_run(spark, *inputs, out=out)
 
 

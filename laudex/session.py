@@ -9,7 +9,8 @@ from __future__ import annotations
 
 import hashlib
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
@@ -45,5 +46,19 @@ def work_path(spark: SparkSession, job: str, *key_parts: str) -> str:
     The inputs are hashed into the name, so a rerun over the same inputs resumes in the same
     place while different inputs never share state.
     """
-    digest = hashlib.sha1("\x1f".join(key_parts).encode("utf-8")).hexdigest()[:16]
-    return f"{checkpoint_dir(spark)}/laudex/{job}/{digest}"
+    return f"{checkpoint_dir(spark)}/laudex/{job}/{text_key(*key_parts)}"
+
+
+def text_key(*parts: str) -> str:
+    """A short file-name part that stands for the given texts."""
+    return hashlib.sha1("\x1f".join(parts).encode("utf-8")).hexdigest()[:16]
+
+
+def content_key(*tables: DataFrame) -> str:
+    """A short text that changes with the rows of the tables, but not with their order or their files."""
+    parts = []
+    for df in tables:
+        row = F.xxhash64(*[F.col(f"`{c}`").cast("string") if t.startswith("map") else F.col(f"`{c}`") for c, t in df.dtypes])
+        sums = df.select(row.alias("h")).agg(F.count("*"), F.sum(F.col("h").cast("decimal(38,0)")), F.bit_xor(F.xxhash64("h", F.lit(1)))).first()
+        parts += [repr(df.dtypes), *map(str, sums)]
+    return text_key(*parts)

@@ -1,44 +1,111 @@
-"""A live run with a stand-in for the model; texts and replies are made up for the test."""
+"""Live loads with a stand-in for the model; texts and replies are made up for the test."""
 
 import json
 import os
 import uuid
 
-from laudex.operators.extract import ExtractionSpec
+import pytest
+
+from laudex.operators.extract import ExtractionSpec, Reply
 from laudex.plans import analytics
-from laudex.plans.live import live_run
-from laudex.sources.tables import REPORT_COLUMNS
+from laudex.plans.live import LiveTable, live_run
+from laudex.sources import loads
 from tests import helpers
 
+COLUMNS = "DS_LAUDO_MEDICO string, CD_ATENDIMENTO string, UNIDADE string, birads string"
+
+
+class Service:
+    """Answers with the density that the report names, and notes each call in a folder that all tasks see."""
+
+    def __init__(self, folder):
+        self.folder = str(folder)
+        os.makedirs(self.folder, exist_ok=True)
+
+    def calls(self):
+        texts = [open(f"{self.folder}/{name}").read() for name in os.listdir(self.folder)]
+        return sorted(t.split("Texto do laudo:\n")[1].split("\n")[0] for t in texts)
+
+    def client(self, stop="", broken=""):
+        folder = self.folder
+
+        def factory():
+            def complete(messages, settings):
+                text = messages[-1]["content"]
+                if stop and stop in text:
+                    raise SystemExit("the machine is switched off")
+                with open(f"{folder}/{uuid.uuid4().hex}", "w") as note:
+                    note.write(text)
+                if broken and broken in text:
+                    return "sem JSON"
+                density = text.split("densidade ")[-1][0]
+                return Reply(json.dumps(helpers.document("4", density, [helpers.finding(1)])), latency_s=0.5)
+
+            return complete
+
+        return factory
+
 
-def test_one_call_per_report_although_many_queries_read(spark, scratch):
-    texts = ["Laudo um.", "Laudo dois.", "  ", None, "Laudo quebrado."]
-    schema = ", ".join(f"{c} string" for c in REPORT_COLUMNS)
-    rows = [{"CD_ATENDIMENTO": f"{i:03}", "CD_ORDEM": "1", "DS_LAUDO_MEDICO": t} for i, t in enumerate(texts)]
-    reports = spark.createDataFrame([[r.get(c) for c in REPORT_COLUMNS] for r in rows], schema)
-    counted = f"{scratch}/calls"
-    os.makedirs(counted)
-    reply = json.dumps(helpers.document("4", "C", [helpers.finding(1)]))
-
-    def client():
-        def complete(messages, settings):
-            open(f"{counted}/{uuid.uuid4().hex}", "w").close()
-            return "sem JSON" if "quebrado" in messages[-1]["content"] else reply
-
-        return complete
-
-    table = live_run(reports, ExtractionSpec(model="made-up"), client, f"{scratch}/table", lot_size=2)
-    found = {r.CD_ATENDIMENTO: r for r in table.collect()}
-    assert analytics.suspicious_all(table).count() == 2
-    assert analytics.preview(table, 3).count() == 3
-    assert [found[f"{i:03}"].error_kind for i in range(5)] == [None, None, "blank", "blank", "no_json"]
-    assert found["000"].birads == "4" and found["000"].CD_ATENDIMENTO == "000"
-    assert len(os.listdir(counted)) == 3
+def test_every_row_gets_the_reply_to_its_own_text(spark, tmp_path):
+    rows = [(f"densidade {d}", "007", "norte", "x") for d in "ABCD"] + [("  ", "008", None, None), (None, "009", None, None)]
+    service = Service(tmp_path / "calls")
+    table = live_run(spark.createDataFrame(rows, COLUMNS), ExtractionSpec("made-up"), service.client(), "own_text", str(tmp_path), lot_size=2)
+    found = {(r.DS_LAUDO_MEDICO, r.acr, r.error_kind, r.UNIDADE, r.birads_entrada) for r in table.collect()}
+    assert found == {(f"densidade {d}", d, None, "norte", "x") for d in "ABCD"} | {("  ", None, "blank", None, None), (None, None, "blank", None, None)}
+    assert service.calls() == [f"densidade {d}" for d in "ABCD"]
+    assert analytics.suspicious_all(table).count() == 4 and analytics.preview(table, 3).count() == 3
     summary = {(r.analise, r.categoria): (r.quantidade, r.percentual) for r in analytics.load_summary(table).collect()}
-    assert summary == {
-        ("geral", "total"): (5, 100.0), ("geral", "sucesso"): (2, 40.0), ("geral", "falha"): (3, 60.0),
-        ("birads", "4"): (2, 100.0), ("acr", "C"): (2, 100.0), ("achados", "1 achado"): (2, 100.0),
-        ("erro", "blank"): (2, 66.67), ("erro", "no_json"): (1, 33.33),
-    }
-    empty = {r.categoria: (r.quantidade, r.percentual) for r in analytics.load_summary(table.limit(0)).collect()}
-    assert empty == {"total": (0, None), "sucesso": (0, None), "falha": (0, None)}
+    assert summary["geral", "sucesso"] == (4, 66.67) and summary["acr", "B"] == (1, 25.0) and summary["erro", "blank"] == (2, 100.0)
+
+
+def test_a_stopped_load_repeats_no_finished_call(spark, tmp_path):
+    texts = [f"laudo {i:03} densidade A" for i in range(40)]
+    reports = spark.createDataFrame([(t, "1", None, None) for t in texts], COLUMNS)
+    service = Service(tmp_path / "calls")
+
+    def live(**faults):
+        return LiveTable("stopped", str(tmp_path), ExtractionSpec("made-up", threads=1), service.client(**faults), lot_size=4)
+
+    with pytest.raises(Exception, match="switched off"):
+        live(stop="laudo 017").load(reports)
+    journal = next(p for p, _, files in os.walk(tmp_path) if p.endswith("respostas") and any(f.endswith(".parquet") for f in files))
+    stored = spark.read.parquet(journal).count()
+    assert 0 < stored < 40 and not spark.catalog.tableExists("stopped")
+    before = len(service.calls())
+    assert live().load(reports) == 40
+    assert len(service.calls()) - before == 40 - stored
+    assert live().load(reports) == 40 and len(service.calls()) - before == 40 - stored
+    assert sorted(r.DS_LAUDO_MEDICO for r in spark.table("stopped").where("processamento_sucesso").collect()) == texts
+
+
+def test_later_loads_and_retries_leave_other_rows_alone(spark, tmp_path):
+    service = Service(tmp_path / "calls")
+    first = spark.createDataFrame([("um densidade A", "1"), ("dois densidade B", "2"), (None, "3")], "DS_LAUDO_MEDICO string, CD_ATENDIMENTO string")
+    later = spark.createDataFrame([("dois densidade C", "4", "sul", None)], COLUMNS)
+
+    def live(**faults):
+        return LiveTable("growing", str(tmp_path), ExtractionSpec("made-up"), service.client(**faults))
+
+    assert (live(broken="dois").load(first, replace=True), live(broken="dois").load(later, "seguinte")) == (2, 1)
+    assert live(broken="dois").load(later, "seguinte") == 1
+    good = loads.loads_of(spark, "growing")["primeira", loads.GOOD]
+    state = "CD_ATENDIMENTO", "processamento_sucesso", "acr", "UNIDADE"
+    assert sorted(map(tuple, spark.table("growing").select(*state).collect())) == [("1", True, "A", None), ("2", False, None, None), ("3", False, None, None), ("4", False, None, "sul")]
+    with pytest.raises(Exception, match="switched off"):
+        live(stop="dois").retry_failed(spark)
+    assert spark.table("growing").count() == 4
+    for _ in range(2):
+        assert live().retry_failed(spark) == 2
+        assert sorted(map(tuple, spark.table("growing").select(*state).collect())) == [("1", True, "A", None), ("2", True, "B", None), ("3", False, None, None), ("4", True, "C", "sul")]
+    assert len(service.calls()) == 5 and loads.loads_of(spark, "growing")["primeira", loads.GOOD] == good
+
+
+def test_a_failed_write_leaves_the_table(spark, tmp_path):
+    rows = spark.createDataFrame([(1, True), (2, False)], "a int, ok boolean")
+    loads.save_load(rows, "kept", "um", str(tmp_path), "ok", replace=True)
+    broken = rows.selectExpr("a", "ok", "if(a = 2, raise_error('disk full'), 1) as c")
+    with pytest.raises(Exception, match="disk full"):
+        loads.save_load(broken, "kept", "um", str(tmp_path), "ok", replace=True)
+    assert sorted(r.a for r in spark.table("kept").collect()) == [1, 2]
+    loads.save_load(rows.limit(0), "kept", "dois", str(tmp_path), "ok", replace=True)
+    assert spark.table("kept").count() == 0
