@@ -25,7 +25,7 @@ RECORD_PATTERN = r'((?:"(?:[^"]++|"")*+"|[^"\r\n]++|\r(?!\n))*+)(?:\r\n|\n|$)'
 FIELD_PATTERN = r',("(?:[^"]++|"")*+"|[^,"]*+)(?=,|$)'
 
 
-def _fields(record: Column) -> Column:
+def record_fields(record: Column) -> Column:
     """The fields of a record as written, quotes included."""
     return F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(FIELD_PATTERN), 1)
 
@@ -36,9 +36,14 @@ def _value(field: Column) -> Column:
     return F.when(field.startswith('"'), inner).when(field != "", field)
 
 
-def _whole(record: Column) -> Column:
+def record_values(record: Column) -> Column:
+    """The texts of a record's fields."""
+    return F.transform(record_fields(record), _value)
+
+
+def is_whole(record: Column) -> Column:
     """Whether the fields make up all of the record; a stray quote breaks that."""
-    return F.length(F.array_join(_fields(record), ",")) == F.length(record)
+    return F.length(F.array_join(record_fields(record), ",")) == F.length(record)
 
 
 def _files(exports: DataFrame, name_col: str, text_col: str) -> DataFrame:
@@ -46,7 +51,7 @@ def _files(exports: DataFrame, name_col: str, text_col: str) -> DataFrame:
     records = F.filter(F.regexp_extract_all(text, F.lit(RECORD_PATTERN), 1), lambda r: r != "")
     return exports.select(F.col(name_col).alias("nome_arquivo"), records.alias("_all")).select(
         "nome_arquivo",
-        F.transform(_fields(F.try_element_at("_all", F.lit(1))), _value).alias("_header"),
+        record_values(F.try_element_at("_all", F.lit(1))).alias("_header"),
         F.slice("_all", 2, 2147483647).alias("_records"),
     )
 
@@ -60,7 +65,7 @@ def csv_scan(exports: DataFrame, name_col: str = "nome_arquivo", text_col: str =
     :func:`csv_problems` tells which files and records are not sound.
     """
     rows = _files(exports, name_col, text_col).select("nome_arquivo", "_header", F.posexplode("_records").alias("_pos", "_rec"))
-    rows = rows.select("nome_arquivo", (F.col("_pos") + 1).cast("int").alias("linha"), "_header", _fields(F.col("_rec")).alias("_f"))
+    rows = rows.select("nome_arquivo", (F.col("_pos") + 1).cast("int").alias("linha"), "_header", record_fields(F.col("_rec")).alias("_f"))
 
     def pick(name: str) -> Column:
         place = F.array_position("_header", F.lit(name)).cast("int")
@@ -77,8 +82,8 @@ def csv_problems(exports: DataFrame, name_col: str = "nome_arquivo", text_col: s
     missing = F.array_except(F.array(*map(F.lit, required)), F.coalesce("_header", F.array().cast("array<string>")))
     columns = files.select("nome_arquivo", F.lit(0).alias("linha"), F.explode(missing).alias("_c"))
     records = files.select("nome_arquivo", F.size("_header").alias("_n"), F.posexplode("_records").alias("_pos", "_rec"))
-    problem = F.when(~_whole(F.col("_rec")), F.lit("aspas fora do lugar")).when(
-        F.size(_fields(F.col("_rec"))) != F.col("_n"), F.lit("número de campos diferente do cabeçalho")
+    problem = F.when(~is_whole(F.col("_rec")), F.lit("aspas fora do lugar")).when(
+        F.size(record_fields(F.col("_rec"))) != F.col("_n"), F.lit("número de campos diferente do cabeçalho")
     )
     records = records.select("nome_arquivo", (F.col("_pos") + 1).cast("int").alias("linha"), problem.alias("problema"))
     return columns.select("nome_arquivo", "linha", F.concat(F.lit("falta a coluna "), "_c").alias("problema")).unionByName(

@@ -86,20 +86,3 @@ def read_runs(spark: SparkSession, base: str) -> DataFrame:
 def read_exports(spark: SparkSession, base: str) -> DataFrame:
     """The raw CSV export files ``exportacoes``, one row per file."""
     return _table(spark, base, "exportacoes", EXPORT_SCHEMA)
-
-
-def read_report_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Report CSV files at ``path``: header line, RFC 4180 quoting, multi-line texts, strings only.
-
-    ``multiLine`` keeps quoted line breaks inside one record (such a file is read by one task,
-    since it cannot be split safely); ``escape='"'`` reads ``""`` as a literal quote.
-    """
-    return (
-        spark.read.schema(REPORT_SCHEMA)
-        .option("header", True)
-        .option("multiLine", True)
-        .option("escape", '"')
-        .option("encoding", "UTF-8")
-        .option("mode", "PERMISSIVE")
-        .csv(path)
-    )
