@@ -45,7 +45,7 @@ def structure_reports(spark: SparkSession, base: str) -> DataFrame:
     """Production run: build the results table, replace it on storage, and read it back."""
     target = session.work_path(spark, "laudos_estruturados", base)
     sinks.table_overwrite(results(spark, base), target)
-    return spark.read.parquet(target)
+    return sinks.table_scan(spark, target)
 
 
 def _calls(spark: SparkSession, base: str) -> DataFrame:

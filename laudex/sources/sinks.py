@@ -1,36 +1,65 @@
 """Writers for the results table and its exports.
 
-Tables are written with Spark's own writers and committers. Nothing here deletes a path:
-replacing a table is Spark's ``overwrite`` of the table the caller names, and jobs that must
-survive stops write each attempt to a fresh folder and record completed ones in a manifest.
+Tables are written with Spark's own writers and committers. Nothing here deletes a path: replacing a
+table points it to a new folder, and jobs that must survive stops write each attempt to a fresh folder
+and record completed ones in a manifest.
 """
 
 from __future__ import annotations
 
+import time
+import uuid
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+def _pointer(spark: SparkSession, path: str) -> str | None:
+    """The folder that holds a path's current table; one short row for each write."""
+    try:
+        rows = spark.read.schema("numero long, pasta string").parquet(f"{path}/ponteiro").collect()
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+    return max(rows)["pasta"] if rows else None
+
+
 def table_overwrite(df: DataFrame, target: str, fmt: str = "parquet", location: str | None = None) -> None:
     """Replace a table, schema included. ``target`` is a catalog name or, with a ``/``, a path.
 
-    ``location`` is where the files of a named table go, if not to the warehouse.
+    The rows go to a new folder first. Then the table is pointed there, so a write that fails leaves the old
+    table readable, and so does one that is still running. ``location`` is where the files of a named table go,
+    if not to the warehouse. Delta tables replace themselves in this way.
     """
-    writer = df.write.mode("overwrite").format(fmt)
+    spark = df.sparkSession
     if fmt == "delta":
-        writer = writer.option("overwriteSchema", "true")
-    if location:
-        writer = writer.option("path", location)
+        writer = df.write.mode("overwrite").format(fmt).option("overwriteSchema", "true")
+        writer.save(target) if "/" in target else writer.saveAsTable(target)
+        return
     if "/" in target:
-        writer.save(target)
-    else:
-        writer.saveAsTable(target)
+        folder = f"{target.rstrip('/')}/versoes/{uuid.uuid4().hex}"
+        df.write.format(fmt).save(folder)
+        row = spark.createDataFrame([(time.time_ns(), folder)], "numero long, pasta string")
+        row.coalesce(1).write.mode("append").parquet(f"{target.rstrip('/')}/ponteiro")
+        return
+    home = location or f"{spark.conf.get('spark.sql.warehouse.dir')}/{target}-versoes"
+    folder = f"{home.rstrip('/')}/{uuid.uuid4().hex}"
+    df.write.format(fmt).save(folder)
+    if spark.catalog.tableExists(target):
+        if spark.table(target).schema.simpleString() == df.schema.simpleString() and spark.catalog.getTable(target).tableType == "EXTERNAL":
+            spark.sql(f"ALTER TABLE {target} SET LOCATION '{folder}'")
+            spark.catalog.refreshTable(target)
+            return
+        spark.sql(f"DROP TABLE {target}")
+    spark.catalog.createTable(target, path=folder, source=fmt, schema=df.schema)
 
 
 def table_scan(spark: SparkSession, target: str, fmt: str = "parquet") -> DataFrame:
-    """Read a table by catalog name or path."""
+    """Read a table that :func:`table_overwrite` wrote, by catalog name or path; or a path's own files."""
     if "/" in target:
-        return spark.read.format(fmt).load(target)
+        return spark.read.format(fmt).load((None if fmt == "delta" else _pointer(spark, target.rstrip("/"))) or target)
     return spark.table(target)
 
 
