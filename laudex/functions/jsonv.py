@@ -8,7 +8,7 @@ Strict validity: Spark's ``try_parse_json`` already rejects ``NaN``, single quot
 commas, comments, leading zeros and repeated keys, but it ignores text after the first value.
 Wrapping the span as ``[<span>, "<end mark>"]`` closes that gap: the wrapped text parses to an array
 of the value and the mark only when the span is exactly one JSON value. A ``]`` that closes the
-array early leaves the mark out.
+array early leaves the mark out. The mark is made from the span's checksum, so no span can hold its own.
 
 Type tests use ``schema_of_variant``, whose result names the JSON type (``STRING``,
 ``BOOLEAN``, ``BIGINT``, ``DECIMAL(p,s)``, ``DOUBLE``, ``ARRAY<...>``, ``OBJECT<...>``, ``VOID``
@@ -53,17 +53,19 @@ def json_span(text: Column) -> Column:
     return F.when(found, text.substr(first, last - first + 1))
 
 
-END_MARK = "fim do documento"
+def _end_mark(span: Column) -> Column:
+    """A text that the span itself can't contain: its own checksum."""
+    return F.concat(F.lit("fim "), F.xxhash64(span).cast("string"))
 
 
 def wrapped_parse(span: Column) -> Column:
     """The span and an end mark in one array, parsed as a variant; null when that is not valid JSON."""
-    return F.try_parse_json(F.concat(F.lit("["), span, F.lit(f',"{END_MARK}"]')))
+    return F.try_parse_json(F.concat(F.lit("["), span, F.lit(',"'), _end_mark(span), F.lit('"]')))
 
 
-def strict_doc(wrapped: Column) -> Column:
-    """The single JSON value inside a :func:`wrapped_parse` result; null unless exactly one."""
-    one = F.coalesce(F.try_variant_get(wrapped, "$[1]", "string") == END_MARK, F.lit(False))
+def strict_doc(wrapped: Column, span: Column) -> Column:
+    """The single JSON value inside a span's :func:`wrapped_parse` result; null unless exactly one."""
+    one = F.coalesce(F.try_variant_get(wrapped, "$[1]", "string") == _end_mark(span), F.lit(False))
     last = F.variant_get(wrapped, "$[2]", "variant").isNull()
     return F.when(wrapped.isNotNull() & one & last, F.variant_get(wrapped, "$[0]", "variant"))
 

@@ -48,7 +48,7 @@ def with_envelope(
         {"_span": F.when(~F.col("_blank_row") & ~F.col("_failed_call"), jsonv.json_span(F.col(reply)))},
     )
     staged = jsonv.fenced(staged, {"_wrapped": jsonv.wrapped_parse(F.col("_span"))})
-    staged = jsonv.fenced(staged, {"_doc": jsonv.strict_doc(F.col("_wrapped"))}).drop("_wrapped")
+    staged = jsonv.fenced(staged, {"_doc": jsonv.strict_doc(F.col("_wrapped"), F.col("_span"))}).drop("_wrapped")
     kind = (
         F.when(F.col("_blank_row"), F.lit("blank"))
         .when(F.col("_failed_call"), F.lit("call"))
@@ -87,7 +87,7 @@ def json_check(calls: DataFrame) -> DataFrame:
     spans = calls.select("id_chamada", jsonv.json_span(F.col("resposta")).alias("_span"))
     spans = spans.filter(F.col("_span").isNotNull())
     spans = spans.withColumn("_wrapped", jsonv.wrapped_parse(F.col("_span")))
-    return spans.select("id_chamada", jsonv.strict_doc(F.col("_wrapped")).isNotNull().alias("valido"))
+    return spans.select("id_chamada", jsonv.strict_doc(F.col("_wrapped"), F.col("_span")).isNotNull().alias("valido"))
 
 
 def call_envelope(calls: DataFrame) -> DataFrame:

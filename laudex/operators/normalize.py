@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from laudex.functions import rules
 from laudex.functions.rules import birads_from_text, birads_meaning, conclusion_from_text, density_from_text
+from laudex.functions.wording import affirmed, composed, lesions
 from laudex.sources.tables import ID_COL, ORDER_COL, TEXT_COL
 
 KEY = (ID_COL, ORDER_COL)
@@ -116,8 +117,8 @@ COMPLAINTS = (
 
 
 def map_setting(reports: DataFrame) -> DataFrame:
-    """Exam setting and the array of complaints, read from the indication."""
-    ind = section(_text(), "INDICA[ÇC][ÃA]O")
+    """Exam setting and the array of complaints, read from what the indication affirms."""
+    ind = affirmed(section(composed(_text()), "INDICA[ÇC][ÃA]O"))
     return reports.select(
         *KEY,
         _choose(ind, SETTING).alias("tipo"),
@@ -149,15 +150,15 @@ GENES = ("BRCA1", "BRCA2", "TP53", "PTEN", "CDH1", "STK11", "ATM", "CHEK2", "PAL
 
 def map_history(reports: DataFrame) -> DataFrame:
     """Body measures, hormone therapy, family history, genes and prior procedures, when stated."""
-    t = _text()
+    t = composed(_text())
+    stands = affirmed(t)
 
     def measure(word: str) -> Column:
         return _number(_first(r"(?iu)" + word + r"\s*:?\s*(\d+(?:[.,]\d+)?)", t))
 
     def stated(pattern: str) -> Column:
         """True where the text says so, false where it denies it, null where it is silent."""
-        denied = r"(?iu)\b(?:sem|nega|n[ãa]o|aus[êe]ncia de)\s[^\n.,;]{0,30}(?:" + pattern + ")"
-        return F.when(t.rlike(denied), F.lit(False)).when(t.rlike("(?iu)" + pattern), F.lit(True))
+        return F.when(stands.rlike("(?iu)" + pattern), F.lit(True)).when(t.rlike("(?iu)" + pattern), F.lit(False))
 
     family = _first(r"(?iu)hist[óo]ria familiar[^\n.]*?c[âa]ncer de mama[^\n.]*?\(?(m[ãa]e|irm[ãa]|tia|av[óo]|filha|prima)", t)
     return reports.select(
@@ -178,34 +179,19 @@ def map_history(reports: DataFrame) -> DataFrame:
 
 # -- findings ---------------------------------------------------------------------------------
 
-FINDING_TYPES = (
-    (r"(?iu)^\s*(?:n[óo]dulo|massa)", "massa"),
-    (r"(?iu)^\s*(?:micro)?calcifica", "calcificacoes"),
-    (r"(?iu)^\s*assimetria", "assimetrias"),
-    (r"(?iu)^\s*distor[çc][ãa]o", "distorcoes_arquiteturais"),
-    (r"(?iu)^\s*(?:retra[çc][ãa]o|espessamento|linfonodo|adenopatia)", "alteracoes_associadas"),
-)
-NEGATION = r"(?iu)^\s*(?:aus[êe]ncia|sem |n[ãa]o (?:h[áa]|se observ|foram)|nenhum)"
-SIDE = ((r"(?iu)mama direita|\bdireit[ao]\b", "direita"), (r"(?iu)mama esquerda|\besquerd[ao]\b", "esquerda"))
-
-
-def _finding_lines(text: Column) -> Column:
-    """Non-negated finding sentences of the analysis section, wrapped lines joined."""
+def _finding_sentences(text: Column) -> Column:
+    """The sentences of the analysis section, wrapped lines joined."""
+    text = composed(text)
     body = F.coalesce(section(text, "AN[ÁA]LISE"), section(text, "ACHADOS"), F.lit(""))
     joined = F.regexp_replace(body, r",[ \t]*\r?\n[ \t]*", ", ")
     # A line that goes on in lower case or with a number belongs to the sentence before it.
     joined = F.regexp_replace(joined, r"(?<=[^.:;\s])[ \t]*\r?\n[ \t]*(?=[\p{Ll}\d(])", " ")
-    lines = F.split(joined, r"\r?\n")
-    kinds = F.transform(lines, lambda l: F.struct(l.alias("texto"), _choose(l, FINDING_TYPES).alias("tipo")))
-    return F.filter(kinds, lambda k: k["tipo"].isNotNull() & ~k["texto"].rlike(NEGATION))
+    return F.split(joined, r"(?<=[.;!?])\s+|\r?\n")
 
 
 def split_findings(reports: DataFrame) -> DataFrame:
     """One typed, numbered finding per lesion; one breast's calcifications merge into one."""
-    lines = _finding_lines(_text())
-    with_side = F.transform(
-        lines, lambda k: F.struct(k["texto"].alias("texto"), k["tipo"].alias("tipo"), _choose(k["texto"], SIDE).alias("lado"))
-    )
+    with_side = lesions(_finding_sentences(_text()))
     others = F.filter(with_side, lambda k: k["tipo"] != "calcificacoes")
     calcs = F.filter(with_side, lambda k: k["tipo"] == "calcificacoes")
 
@@ -360,8 +346,8 @@ def map_size(reports: DataFrame) -> DataFrame:
 
     def sides(unit: str, factor: int) -> Column:
         """Every number of each ``a x b x c`` measure in a unit, in millimetres."""
-        measures = F.regexp_extract_all(t, F.lit(r"(\d+(?:[.,]\d+)?(?:\s*x\s*\d+(?:[.,]\d+)?)*)\s*" + unit + r"\b(?! do mamilo)"), 1)
-        return F.transform(F.flatten(F.transform(measures, lambda m: F.split(m, r"\s*x\s*"))), lambda n: _number(n) * factor)
+        measures = F.regexp_extract_all(t, F.lit(r"(?iu)(\d+(?:[.,]\d+)?(?:\s*x\s*\d+(?:[.,]\d+)?)*)\s*" + unit + r"\b(?! do mamilo)"), 1)
+        return F.transform(F.flatten(F.transform(measures, lambda m: F.split(m, r"(?i)\s*x\s*"))), lambda n: _number(n) * factor)
 
     sizes = F.concat(sides("mm", 1), sides("cm", 10))
     return f.select(

@@ -20,10 +20,10 @@ from tests.helpers import finding
 
 @pytest.mark.parametrize(
     "span, valid",
-    [('{"a":1}', True), ('{"a":[1]}', True), ('{"a":1}] x {"b":2}', False), ('{"a":1}] e [{"b":2}', False), ('{"a":1},{"b":2}', False), ('{"a":1} x {"b":2}', False)],
+    [('{"a":1}', True), ('{"a":[1]}', True), ('{"a":1}] x {"b":2}', False), ('{"a":1}] e [{"b":2}', False), ('{"a":1},{"b":2}', False), ('{"a":1},"fim do documento"] }', False), ('{"a":1} x {"b":2}', False)],
 )
 def test_text_after_the_value_is_not_json(spark, span, valid):
-    row = spark.createDataFrame([(span,)], "s string").select(jsonv.strict_doc(jsonv.wrapped_parse(F.col("s"))).isNotNull())
+    row = spark.createDataFrame([(span,)], "s string").select(jsonv.strict_doc(jsonv.wrapped_parse(F.col("s")), F.col("s")).isNotNull())
     assert row.first()[0] is valid
 
 
