@@ -26,6 +26,7 @@ SUPPOSED = rf"{_FLAGS}\bpodem?(?: \w+)? (?:obscurecer|ocultar)[^.;\n]*"
 
 _COUNT = r"(?:\b(?:dois|duas|tr[êe]s|quatro)\s+)?"
 _NOUN = rf"{_COUNT}\b(?:n[óo]dulos?|massas?|(?:micro)?calcifica[çc]\w+|assimetrias?|distor[çc]\w+|retra[çc]\w+|espessamentos?|linfonodos?|linfonodomegalias?|adenopatias?)\b"
+STEMS = "(?iu)n[óo]dul|massa|calcifica|assimetri|distor|retra|espessa|linfonod|adenopat"
 _SIDE = r"(?:direit|esquerd)[ao]s?\b"
 _LEAD = rf"{_FLAGS}^(.*?)(?={_NOUN})"
 _CLAUSE = rf"{_FLAGS}({_NOUN}(?:(?!{_NOUN}).)*+)"
@@ -79,7 +80,9 @@ def lesions(sentences: Column) -> Column:
 
     "Dois nódulos" are two lesions, and so is one on both sides. Lymph nodes and skin called normal are none.
     """
-    cut = F.transform(F.transform(sentences, affirmed), lambda s: F.struct(
+    # Most sentences name no lesion at all; this tells quickly.
+    some = F.filter(sentences, lambda s: s.rlike(STEMS))
+    cut = F.transform(F.transform(some, affirmed), lambda s: F.struct(
         _side(s).alias("shared"), F.regexp_extract(s, _LEAD, 1).alias("lead"), F.regexp_extract_all(s, F.lit(_CLAUSE), 1).alias("clauses")
     ))
 

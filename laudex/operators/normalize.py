@@ -12,12 +12,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from laudex.functions import rules
+from laudex.functions import jsonv, rules
 from laudex.functions.rules import birads_from_text, birads_meaning, conclusion_from_text, density_from_text
 from laudex.functions.wording import affirmed, composed, lesions
 from laudex.sources.tables import ID_COL, ORDER_COL, TEXT_COL
 
 KEY = (ID_COL, ORDER_COL)
+DATE_COL = "DT_PROCEDIMENTO_REALIZADO"
 
 
 def _text() -> Column:
@@ -126,22 +127,43 @@ def map_setting(reports: DataFrame) -> DataFrame:
     )
 
 
-DATE_PATTERN = r"(\d{2}/\d{2}/\d{4})"
+MONTHS = ("janeiro", "fevereiro", "março", "abril", "maio", "junho", "julho", "agosto", "setembro", "outubro", "novembro", "dezembro")
+SMALL_NUMBERS = {"um": 1, "uma": 1, "dois": 2, "duas": 2, "três": 3, "quatro": 4, "cinco": 5, "seis": 6}
+EXAM_DATE_FORMATS = ("dd/MM/yyyy HH:mm", "dd/MM/yyyy", "yyyy-MM-dd")
+
+
+def prior_date(text: Column, exam: Column) -> Column:
+    """The date that a text names, as ISO text: a day, or the year and month where it tells no more.
+
+    Knows "10/03/2022", "10/2023", "outubro de 2023", and "há 6 meses" or "há dois anos" before the ``exam`` day.
+    """
+    day = F.date_format(F.try_to_timestamp(_first(r"(\d{2}/\d{2}/\d{4})", text), F.lit("dd/MM/yyyy")), "yyyy-MM-dd")
+    numbers = _first(r"(?<![\d/])((?:0[1-9]|1[0-2])/(?:19|20)\d\d)(?!\d)", text)
+    named = r"(?iu)\b(" + "|".join(m[:3] for m in MONTHS) + r")\p{L}*\.?\s*(?:de\s+|/\s*)?((?:19|20)\d\d)\b"
+    number = F.array_position(F.array(*[F.lit(m[:3]) for m in MONTHS]), F.lower(_first(named, text)))
+    month = F.concat_ws("-", F.right(numbers, F.lit(4)), F.left(numbers, F.lit(2)))
+    month = F.when(numbers.isNotNull(), month).when(number > 0, F.concat(_first(named, text, 2), F.lit("-"), F.lpad(number.cast("string"), 2, "0")))
+    span = r"(?iu)\bh[áa]\s+(?:cerca de\s+)?(\d{1,3}|" + "|".join(SMALL_NUMBERS) + r")\s+(m[êe]s(?:es)?|anos?)\b"
+    words = F.create_map(*[F.lit(x) for pair in SMALL_NUMBERS.items() for x in pair])
+    amount = F.coalesce(_first(span, text).try_cast("int"), F.try_element_at(words, F.lower(_first(span, text))))
+    months = amount * F.when(F.lower(_first(span, text, 2)).startswith("ano"), 12).otherwise(1)
+    return F.coalesce(day, month, F.date_format(F.add_months(exam, -months), "yyyy-MM"))
 
 
 def map_prior_comparison(reports: DataFrame) -> DataFrame:
-    """Whether prior exams, images or reports were compared, and the prior date as ISO text."""
-    t = _text()
+    """Whether prior exams, images or reports were compared, and the prior date as ISO text (see :func:`prior_date`)."""
+    t = composed(_text())
     negated = t.rlike(r"(?iu)sem (?:exames?|estudos?) (?:anteriores|pr[ée]vios)")
-    compared = t.rlike(r"(?iu)compara(?:do|da|[çc][ãa]o) (?:com|a) (?:o )?(?:exame|estudo|mamografia)") & ~negated
-    raw = _first(r"(?iu)(?:anterior|pr[ée]vi[oa])[^\n]*?" + DATE_PATTERN, t)
-    iso = F.date_format(F.try_to_timestamp(raw, F.lit("dd/MM/yyyy")), "yyyy-MM-dd")
+    compared = t.rlike(r"(?iu)compara(?:do|da|[çc][ãa]o) (?:com|a) (?:o |a )?(?:exame|estudo|mamografia)") & ~negated
+    passage = _first(r"(?iu)((?:anterior|pr[ée]vi[oa]|compara(?:do|da|[çc][ãa]o) (?:com|a) )[^\n]*)", t)
+    done = F.col(DATE_COL) if DATE_COL in reports.columns else F.lit(None).cast("string")
+    exam = F.coalesce(*[F.try_to_timestamp(done, F.lit(f)) for f in EXAM_DATE_FORMATS]).cast("date")
     return reports.select(
         *KEY,
         compared.alias("disponivel"),
         (compared & t.rlike(r"(?iu)imagens")).alias("imagens_disponiveis"),
         (compared & t.rlike(r"(?iu)laudos? (?:anteriores|pr[ée]vios)")).alias("laudos_disponiveis"),
-        F.when(compared, iso).alias("exame_data"),
+        F.when(compared, prior_date(passage, exam)).alias("exame_data"),
     )
 
 
@@ -191,7 +213,9 @@ def _finding_sentences(text: Column) -> Column:
 
 def split_findings(reports: DataFrame) -> DataFrame:
     """One typed, numbered finding per lesion; one breast's calcifications merge into one."""
-    with_side = lesions(_finding_sentences(_text()))
+    # Fenced, since the expressions below read the lesions many times.
+    reports = jsonv.fenced(reports.select(*KEY, TEXT_COL), {"_lesions": lesions(_finding_sentences(_text()))})
+    with_side = F.col("_lesions")
     others = F.filter(with_side, lambda k: k["tipo"] != "calcificacoes")
     calcs = F.filter(with_side, lambda k: k["tipo"] == "calcificacoes")
 

@@ -64,3 +64,20 @@ def test_recall_against_the_logged_replies(spark, data_dir):
     told, found = told.select(*key).distinct(), normalize.split_findings(read_reports(spark, base)).select(*key).distinct()
     hits, total = told.join(found.withColumn("hit", F.lit(1)), key, "left").agg(F.count("hit"), F.count("*")).first()
     assert total > 500 and hits / total > 0.95
+
+
+def test_dates_of_prior_exams(spark):
+    dates = {
+        "Comparado com exame anterior de 22/03/2022.": "2022-03-22",
+        "Comparado com exame anterior de outubro de 2023.": "2023-10",
+        "Comparação com mamografia de 03/2021.": "2021-03",
+        "Comparado com o exame prévio, realizado há 6 meses.": "2023-11",
+        "Comparado com exame anterior de há dois anos.": "2022-05",
+        "Comparado com exame anterior.": None,
+        "Sem exames anteriores disponíveis para comparação, exame de 22/03/2022.": None,
+    }
+    rows = spark.createDataFrame([(str(i), "1", t, "15/05/2024 10:30") for i, t in enumerate(dates)], "CD_ATENDIMENTO string, CD_ORDEM string, DS_LAUDO_MEDICO string, DT_PROCEDIMENTO_REALIZADO string")
+    found = {int(r.CD_ATENDIMENTO): r.exame_data for r in normalize.map_prior_comparison(rows).collect()}
+    assert dict(zip(dates, (found[i] for i in range(len(dates))))) == dates
+    undated = normalize.map_prior_comparison(rows.drop("DT_PROCEDIMENTO_REALIZADO")).where("exame_data is not null").count()
+    assert undated == 3
