@@ -9,7 +9,7 @@ from __future__ import annotations
 import random
 
 #: The mark in every piece of main text. It belongs to no character of any script.
-MARK = ""
+MARK = "\ue000"
 
 NAMES = {
     "menu": ["nav", "menu", "main-menu", "site-navigation", "navbar", "breadcrumbs", "pagination", "toc"],
