@@ -14,7 +14,7 @@ def test_any_cut_gives_the_records_of_a_single_pass(spark, tmp_path, block):
     draw, pieces = random.Random(4), ["a", ",", '"', "\n", "\r\n", "é", " ", "x" * 30, "\n\n"]
     rows = [["".join(draw.choices(pieces, k=draw.randrange(6))) for _ in range(3)] for _ in range(150)]
     with open(tmp_path / "one.csv", "w", newline="", encoding="utf-8") as file:
-        file.write("﻿")
+        file.write("\ufeff")
         csv.writer(file, quoting=csv.QUOTE_ALL, lineterminator="\r\n").writerows([["DS_LAUDO_MEDICO", "X", "CD_ATENDIMENTO"], *rows])
     spark.conf.set("spark.sql.files.maxPartitionBytes", block)
     spark.conf.set("spark.sql.files.openCostInBytes", "1")
