@@ -21,6 +21,9 @@ KEY = (ID_COL, ORDER_COL)
 DATE_COL = "DT_PROCEDIMENTO_REALIZADO"
 
 
+HEADINGS = "INDICA[ÇC][ÃA]O|T[ÉE]CNICA|COMPARA[ÇC][ÃA]O|AN[ÁA]LISE|ACHADOS|IMPRESS[ÃA]O|CONCLUS[ÃA]O"
+
+
 def _text() -> Column:
     return F.col(TEXT_COL)
 
@@ -49,8 +52,12 @@ def _all(text: Column, options: tuple[tuple[str, str], ...]) -> Column:
 
 
 def section(text: Column, heading: str) -> Column:
-    """The text after ``heading:`` up to the next upper-case heading line, or the end."""
-    pattern = r"(?su)(?:^|\n)[ \t]*" + heading + r"[^\n:]*:?(.*?)(?=\n[ \t]*[A-ZÇÃÂÁÉÊÍÓÔÕÚ ]{4,}:|\z)"
+    """The text after ``heading:`` up to the next heading line, or the end.
+
+    A heading is in capitals, or one of the usual ones in any case ("Achados:").
+    """
+    start = r"(?su)(?:^|\n)[ \t]*(?:" + heading + r"[^\n:]*:?|(?i:" + heading + r")[ \t]*:)"
+    pattern = start + r"(.*?)(?=\n[ \t]*(?:[A-ZÇÃÂÁÉÊÍÓÔÕÚ ]{4,}|(?i:" + HEADINGS + r")[ \t]*):|\z)"
     return _first(pattern, text)
 
 
@@ -80,32 +87,34 @@ LATERALITY = (
     (r"(?iu)bilateral", "bilateral"),
 )
 MODALITY = (
-    (r"(?iu)tomoss[ií]ntese", "tomossintese"),
+    (r"(?iu)tomoss[ií]ntese|mamografia 3D\b", "tomossintese"),
     (r"(?iu)\bFFDM\b|campo total", "mamografia_digital_FFDM"),
-    (r"(?iu)\bCR\b|radiografia computadorizada", "mamografia_digital_CR"),
+    (r"(?iu)\bCR\b|radiografia computadorizada|computed radiography", "mamografia_digital_CR"),
     (r"(?iu)filme|convencional|anal[oó]gic", "filme_ecran"),
     (r"(?iu)digital", "mamografia_digital_FFDM"),
 )
 
 
+def technique(text: Column) -> dict[str, Column]:
+    """What a report text says of its technique; texts without such a section are read whole."""
+    text = composed(text)
+    tech = F.coalesce(section(text, "T[ÉE]CNICA"), text)
+    return {
+        "lateralidade": _choose(tech, LATERALITY),
+        "tipo_mamografia": _choose(tech, MODALITY),
+        "dose_radiacao_mGy": _number(_first(r"(?iu)(\d+(?:[.,]\d+)?)\s*mGy", text)),
+    }
+
+
 def map_technique(reports: DataFrame) -> DataFrame:
     """Exam laterality, mammography modality and radiation dose in mGy."""
-    tech = F.coalesce(section(_text(), "T[ÉE]CNICA"), _text())
-    dose = _number(_first(r"(?iu)(\d+(?:[.,]\d+)?)\s*mGy", _text()))
-    return reports.select(
-        *KEY,
-        _choose(tech, LATERALITY).alias("lateralidade"),
-        _choose(tech, MODALITY).alias("tipo_mamografia"),
-        dose.alias("dose_radiacao_mGy"),
-    )
+    return reports.select(*KEY, *[value.alias(name) for name, value in technique(_text()).items()])
 
 
-SETTING = (
-    (r"(?iu)programa|rastreamento organizado|campanha", "avaliacao_rastreamento_organizado"),
-    (r"(?iu)n[óo]dulo|\bdor\b|mastalgia|secre[çc][ãa]o|retra[çc][ãa]o|\bsintom", "mamografia_diagnostica_mulher_sintomatica"),
-    (r"(?iu)rastreamento|assintom[áa]tica|rotina|check-?up", "mamografia_diagnostica_rastreamento_oportunistico_mulher_assintomatica"),
-    (r"(?iu)controle|seguimento|p[óo]s-?operat", "outro"),
-)
+ORGANISED = r"(?iu)programa|rastreamento organizado|campanha"
+SYMPTOMS = r"(?iu)\bsintom"
+SCREENING = r"(?iu)rastreamento|assintom[áa]tica|rotina|check-?up"
+OTHER_REASON = r"(?iu)controle|seguimento|p[óo]s-?operat|pr[ée]-?operat|cirurgia"
 COMPLAINTS = (
     (r"(?iu)assintom[áa]tica|rastreamento", "paciente_assintomatica"),
     (r"(?iu)n[óo]dulo (?:mam[áa]rio|palp[áa]vel)|n[óo]dulo na mama", "nodulo_mama"),
@@ -117,14 +126,27 @@ COMPLAINTS = (
 )
 
 
+def setting(text: Column) -> dict[str, Column]:
+    """The exam setting and the complaints that a report text's indication affirms.
+
+    A patient with a complaint is not free of symptoms, even if the exam is called screening. An organised
+    programme stays one.
+    """
+    ind = affirmed(F.regexp_replace(section(composed(text), "INDICA[ÇC][ÃA]O"), r"\s+", " "))
+    complaints = _all(ind, COMPLAINTS[1:])
+    free = _all(ind, COMPLAINTS[:1])
+    return {
+        "tipo": F.when(ind.rlike(ORGANISED), "avaliacao_rastreamento_organizado")
+        .when((F.size(complaints) > 0) | ind.rlike(SYMPTOMS), "mamografia_diagnostica_mulher_sintomatica")
+        .when(ind.rlike(SCREENING), "mamografia_diagnostica_rastreamento_oportunistico_mulher_assintomatica")
+        .when(ind.rlike(OTHER_REASON), "outro"),
+        "questao_diagnostica": F.coalesce(F.when(F.size(complaints) > 0, complaints).otherwise(free), F.array().cast("array<string>")),
+    }
+
+
 def map_setting(reports: DataFrame) -> DataFrame:
     """Exam setting and the array of complaints, read from what the indication affirms."""
-    ind = affirmed(section(composed(_text()), "INDICA[ÇC][ÃA]O"))
-    return reports.select(
-        *KEY,
-        _choose(ind, SETTING).alias("tipo"),
-        F.coalesce(_all(ind, COMPLAINTS), F.array().cast("array<string>")).alias("questao_diagnostica"),
-    )
+    return reports.select(*KEY, *[value.alias(name) for name, value in setting(_text()).items()])
 
 
 MONTHS = ("janeiro", "fevereiro", "março", "abril", "maio", "junho", "julho", "agosto", "setembro", "outubro", "novembro", "dezembro")
@@ -211,10 +233,10 @@ def _finding_sentences(text: Column) -> Column:
     return F.split(joined, r"(?<=[.;!?])\s+|\r?\n")
 
 
-def split_findings(reports: DataFrame) -> DataFrame:
-    """One typed, numbered finding per lesion; one breast's calcifications merge into one."""
+def with_findings(reports: DataFrame) -> DataFrame:
+    """The reports with ``_achados``, an array of their lesions' ``texto``, ``tipo`` and ``lado``."""
     # Fenced, since the expressions below read the lesions many times.
-    reports = jsonv.fenced(reports.select(*KEY, TEXT_COL), {"_lesions": lesions(_finding_sentences(_text()))})
+    reports = jsonv.fenced(reports, {"_lesions": lesions(_finding_sentences(_text()))})
     with_side = F.col("_lesions")
     others = F.filter(with_side, lambda k: k["tipo"] != "calcificacoes")
     calcs = F.filter(with_side, lambda k: k["tipo"] == "calcificacoes")
@@ -231,7 +253,12 @@ def split_findings(reports: DataFrame) -> DataFrame:
         F.coalesce(merged(F.lit("esquerda")), empty),
         F.coalesce(merged(None), empty),
     )
-    rows = reports.select(*KEY, F.posexplode(findings).alias("posicao", "_f"))
+    return reports.withColumn("_achados", findings).drop("_lesions")
+
+
+def split_findings(reports: DataFrame) -> DataFrame:
+    """One typed, numbered finding per lesion; one breast's calcifications merge into one."""
+    rows = with_findings(reports.select(*KEY, TEXT_COL)).select(*KEY, F.posexplode("_achados").alias("posicao", "_f"))
     return rows.select(
         *KEY,
         F.col("posicao").cast("int").alias("posicao"),

@@ -14,11 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from laudex import session
-from laudex.operators import envelope, fields, validate
-from laudex.plans import analytics, clinic, deliveries, reports, runs, structure
+from laudex.operators import envelope, fields, rescue, validate
+from laudex.plans import analytics, cascade, clinic, deliveries, offline, reports, runs, second_reader, structure
 from laudex.sources import sinks
 from laudex.sources.csv_text import csv_scan
-from laudex.sources.tables import read_calls, read_exports, read_reports, read_runs
+from laudex.sources.tables import read_calls, read_exports, read_outside_reports, read_reports, read_runs
 
 COMPARE_A = "llm-grande-70b"
 COMPARE_B = "llm-rapido-8b"
@@ -80,6 +80,11 @@ def call_telemetry(spark, base):
     return envelope.call_telemetry(_spread_calls(spark, base))
 
 
+def rescue_replies(spark, base):
+    """The readable sections of replies whose JSON is broken."""
+    return rescue.rescue_replies(_spread_calls(spark, base))
+
+
 def key_fields(spark, base):
     return fields.key_fields(_spread_calls(spark, base))
 
@@ -291,6 +296,33 @@ def resume_batched_run(spark, base):
     return reports.resume_batched_run(spark, *inputs, out=out)
 
 
+def model_cascade(spark, base):
+    """The fast model for every report, and the large one for those it fails on or leaves in doubt."""
+    reports_df, calls, runs_df = _inputs(spark, base)
+    target = f"{session.work_path(spark, 'model_cascade', base)}/{uuid.uuid4().hex}"
+    first = reports.flagged_results(reports_df, calls, runs_df, cascade.FAST_MODEL)
+    return cascade.model_cascade(sinks.materialize_once(first, target), calls, runs_df)
+
+
+def structure_offline(spark, base):
+    """Structure outside clinics' reports by the text rules, save them as a results table, and read it back."""
+    target = session.work_path(spark, "laudos_externos_estruturados", base)
+    sinks.table_overwrite(offline.structure_offline(read_outside_reports(spark, base)), target)
+    return sinks.table_scan(spark, target).select(
+        "id_laudo", "CD_ATENDIMENTO", "CD_ORDEM", "processamento_sucesso", "erro_processamento",
+        "birads", "acr", "lateralidade", "setting", "num_achados", "laudo_estruturado",
+    )
+
+
+def category_outliers(spark, base):
+    """Exams whose category doesn't fit their findings; the reader's quality is saved beside the rows, in ``qualidade``."""
+    target = f"{session.work_path(spark, 'category_outliers', base)}/{uuid.uuid4().hex}"
+    exams = sinks.materialize_once(second_reader.exams_to_judge(results(spark, base, ("birads",))), f"{target}/exames")
+    judged = sinks.materialize_once(second_reader.category_outliers(exams), f"{target}/linhas")
+    second_reader.reader_quality(judged).write.parquet(f"{target}/qualidade")
+    return judged
+
+
 def followup_due(spark, base):
     return clinic.followup_due(*_inputs(spark, base))
 

@@ -86,3 +86,10 @@ def read_runs(spark: SparkSession, base: str) -> DataFrame:
 def read_exports(spark: SparkSession, base: str) -> DataFrame:
     """The raw CSV export files ``exportacoes``, one row per file."""
     return _table(spark, base, "exportacoes", EXPORT_SCHEMA)
+
+
+def read_outside_reports(spark: SparkSession, base: str) -> DataFrame:
+    """Reports sent in by outside clinics, ``laudos_externos``: a report number, the exam's key and the text."""
+    columns = [ID_COL, ORDER_COL, TEXT_COL]
+    schema = T.StructType([T.StructField("id_laudo", T.LongType()), *[T.StructField(c, T.StringType()) for c in columns]])
+    return _table(spark, base, "laudos_externos", schema)
