@@ -130,15 +130,42 @@ def failed_on_day(results: DataFrame, day: dt.date | None = None, runs: DataFram
     )
 
 
-def _success_count() -> Column:
-    return F.count_if(F.col("processamento_sucesso")).cast("long")
+#: In a summary, how many results rows each of its rows stands for.
+ROWS = "_linhas"
+_VALUES = ("processamento_sucesso", "error_kind", "birads", "acr", "num_achados")
+_MEASURES = ("confianca_media", "tempo_processamento_s")
+
+
+def summarise(results: DataFrame) -> DataFrame:
+    """The results by combination of their values, which are few, with counts and sums.
+
+    :func:`run_stats`, :func:`birads_counts`, :func:`error_counts`, :func:`quality_gate`, :func:`batch_summary` and the
+    three distributions take a summary in place of the results. Summaries of several loads add up by ``unionByName``.
+    """
+    sums = [expr for m in _MEASURES for expr in (F.sum(m).alias(f"{m}_soma"), F.count(m).alias(f"{m}_n"))]
+    return results.groupBy(*_VALUES).agg(F.count("*").alias(ROWS), *sums)
+
+
+def _row_count(results: DataFrame, which: Column | None = None) -> Column:
+    """The number of results rows (for which ``which`` holds), also out of a summary."""
+    if ROWS not in results.columns:
+        return F.count(F.lit(1)) if which is None else F.count_if(which).cast("long")
+    return F.coalesce(F.sum(ROWS if which is None else F.when(which, F.col(ROWS))), F.lit(0).cast("long"))
+
+
+def _success_mean(results: DataFrame, measure: str) -> Column:
+    """The mean of a measure over the successful rows, also out of a summary."""
+    ok = F.col("processamento_sucesso")
+    if ROWS not in results.columns:
+        return F.avg(F.when(ok, F.col(measure)))
+    return F.sum(F.when(ok, F.col(f"{measure}_soma"))) / F.nullif(F.sum(F.when(ok, F.col(f"{measure}_n"))), F.lit(0))
 
 
 def run_stats(results: DataFrame) -> DataFrame:
     """Rows, successes, success rate and distinct BI-RADS and density values."""
     agg = results.agg(
-        F.count(F.lit(1)).alias("total_laudos"),
-        _success_count().alias("sucessos"),
+        _row_count(results).alias("total_laudos"),
+        _row_count(results, F.col("processamento_sucesso")).alias("sucessos"),
         F.countDistinct("birads").alias("birads_distintos"),
         F.countDistinct("acr").alias("acr_distintos"),
     )
@@ -153,7 +180,7 @@ def run_stats(results: DataFrame) -> DataFrame:
 
 def _counts(results: DataFrame, key: str) -> DataFrame:
     ok = results.filter(F.col("processamento_sucesso"))
-    return ok.groupBy(key).agg(F.count(F.lit(1)).alias("quantidade"))
+    return ok.groupBy(key).agg(_row_count(results).alias("quantidade"))
 
 
 def birads_counts(results: DataFrame) -> DataFrame:
@@ -166,7 +193,7 @@ def error_counts(results: DataFrame) -> DataFrame:
     failed = results.filter(~F.col("processamento_sucesso"))
     return (
         failed.groupBy("error_kind")
-        .agg(F.count(F.lit(1)).alias("quantidade"))
+        .agg(_row_count(results).alias("quantidade"))
         .orderBy(F.col("quantidade").desc(), F.col("error_kind").asc())
     )
 
@@ -197,10 +224,9 @@ def finding_bucket(n: Column) -> Column:
 
 def findings_distribution(results: DataFrame) -> DataFrame:
     """Share of successful rows per finding-count bucket, largest first."""
-    ok = results.filter(F.col("processamento_sucesso")).select(
-        finding_bucket(F.col("num_achados")).alias("categoria_achados")
-    )
-    grouped = ok.groupBy("categoria_achados").agg(F.count(F.lit(1)).alias("quantidade"))
+    ok = results.filter(F.col("processamento_sucesso"))
+    bucket = finding_bucket(F.col("num_achados")).alias("categoria_achados")
+    grouped = ok.groupBy(bucket).agg(_row_count(results).alias("quantidade"))
     return _share(grouped).orderBy(F.col("quantidade").desc(), F.col("categoria_achados").asc())
 
 
@@ -214,9 +240,9 @@ def _gate_columns(rate: Column, confidence: Column) -> list[Column]:
 def quality_gate(results: DataFrame) -> DataFrame:
     """Success rate and mean confidence of a load against the acceptance targets."""
     agg = results.agg(
-        F.count(F.lit(1)).alias("_n"),
-        _success_count().alias("_ok"),
-        F.avg(F.when(F.col("processamento_sucesso"), F.col("confianca_media"))).alias("confianca_media"),
+        _row_count(results).alias("_n"),
+        _row_count(results, F.col("processamento_sucesso")).alias("_ok"),
+        _success_mean(results, "confianca_media").alias("confianca_media"),
     )
     rate = F.when(F.col("_n") > 0, F.col("_ok") / F.col("_n"))
     return agg.select(
@@ -323,7 +349,7 @@ def quality_summary(flagged: DataFrame, threshold: float = REVIEW_THRESHOLD) ->
     ok = F.col("processamento_sucesso")
     agg = flagged.agg(
         F.count(F.lit(1)).alias("total_laudos"),
-        _success_count().alias("sucessos"),
+        F.count_if(F.col("processamento_sucesso")).cast("long").alias("sucessos"),
         F.avg(F.when(ok, F.col("confianca_media"))).alias("confianca_media"),
         F.count_if(ok & is_suspicious()).cast("long").alias("suspeitos"),
         F.count_if(F.col("confianca_media") < F.lit(threshold)).cast("long").alias("baixa_confianca"),
@@ -365,11 +391,10 @@ def daily_triage(flagged: DataFrame, threshold: float = REVIEW_THRESHOLD) -> Dat
 
 def batch_summary(results: DataFrame) -> DataFrame:
     """Successes, all rows and the mean latency of the successful rows."""
-    ok = F.col("processamento_sucesso")
     return results.agg(
-        _success_count().alias("sucessos"),
-        F.count(F.lit(1)).alias("total"),
-        F.avg(F.when(ok, F.col("tempo_processamento_s"))).alias("latencia_media_s"),
+        _row_count(results, F.col("processamento_sucesso")).alias("sucessos"),
+        _row_count(results).alias("total"),
+        _success_mean(results, "tempo_processamento_s").alias("latencia_media_s"),
     )
 
 

@@ -18,7 +18,7 @@ from laudex.operators import envelope, fields, rescue, validate
 from laudex.plans import analytics, cascade, clinic, deliveries, offline, reports, runs, second_reader, structure
 from laudex.sources import sinks
 from laudex.sources.csv_text import csv_scan
-from laudex.sources.tables import read_calls, read_exports, read_outside_reports, read_reports, read_runs
+from laudex.sources.tables import ID_COL, read_calls, read_exports, read_outside_reports, read_reports, read_runs
 
 COMPARE_A = "llm-grande-70b"
 COMPARE_B = "llm-rapido-8b"
@@ -44,7 +44,7 @@ def flagged(spark: SparkSession, base: str, fields: tuple[str, ...] = structure.
 def structure_reports(spark: SparkSession, base: str) -> DataFrame:
     """Production run: build the results table, replace it on storage, and read it back."""
     target = session.work_path(spark, "laudos_estruturados", base)
-    sinks.table_overwrite(results(spark, base), target)
+    sinks.table_overwrite(results(spark, base), target, lookup=(ID_COL,))
     return sinks.table_scan(spark, target)
 
 

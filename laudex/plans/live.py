@@ -14,6 +14,7 @@ import re
 import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -23,10 +24,10 @@ from laudex.functions import jsonv
 from laudex.operators.envelope import with_envelope
 from laudex.operators.extract import CALL_OUTPUT, Client, ExtractionSpec, llm_extract
 from laudex.operators.fields import confidence_columns, key_field_columns
+from laudex.plans import analytics
 from laudex.plans.reports import read_if_present
 from laudex.plans.structure import DERIVED_FIELDS, RESULT_COLUMNS
-from laudex.sources import loads
-from laudex.sources.sinks import materialize_once
+from laudex.sources import loads, sinks
 from laudex.sources.tables import REPORT_COLUMNS, TEXT_COL
 
 ROW = "_row"
@@ -41,7 +42,7 @@ def numbered_rows(reports: DataFrame, folder: str) -> DataFrame:
     ready = read_if_present(spark, f"{folder}/pronto")
     if ready is None:
         path = f"{folder}/linhas-{uuid.uuid4().hex}"
-        materialize_once(reports.withColumn(ROW, F.monotonically_increasing_id()), path)
+        sinks.materialize_once(reports.withColumn(ROW, F.monotonically_increasing_id()), path)
         spark.createDataFrame([(path,)], "caminho string").coalesce(1).write.parquet(f"{folder}/pronto")
         ready = read_if_present(spark, f"{folder}/pronto")
     return spark.read.parquet(ready.first()["caminho"])
@@ -128,6 +129,21 @@ class LiveTable:
         """The saved table, by name."""
         return spark.table(self.table)
 
+    def summary(self, spark: SparkSession) -> DataFrame:
+        """The saved table summed up for its statistics (see :func:`~laudex.plans.analytics.summarise`), by load.
+
+        The summary of each part of a load is kept. Only parts that are new or were mended are read again.
+        """
+        parts = []
+        for (load, _), folder in sorted(loads.loads_of(spark, self.table).items()):
+            kept = f"{self.location}/resumos/{session.text_key(folder)}"
+            if not sinks.has_table(spark, kept):
+                sinks.table_overwrite(analytics.summarise(spark.read.parquet(folder)).coalesce(1), kept)
+            parts.append(sinks.table_scan(spark, kept).withColumn(loads.LOAD, F.lit(load)))
+        if not parts:
+            raise ValueError(f"the table {self.table} holds no loads yet")
+        return reduce(DataFrame.unionByName, parts)
+
     def load(self, reports: DataFrame, name: str = "primeira", replace: bool = False) -> int:
         """Structure ``reports`` and save them as the load ``name``; returns how many were sent to the model.
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from laudex.functions import jsonv
 from laudex.functions.rules import birads_from_text, conclusion_from_text, density_from_text
+from laudex.functions.wording import composed
 from laudex.operators.envelope import BLANK_MESSAGE
 from laudex.operators.fields import ACR_PATH, BIRADS_PATH, LATERALITY_PATH, SETTING_PATH
 from laudex.operators.normalize import setting, technique, with_findings
@@ -52,13 +53,14 @@ def structure_offline(reports: DataFrame, at: dt.datetime = DEFAULT_AT, spec: Sp
     spec = spec or mammography()
     others = [c for c in reports.columns if c not in REPORT_COLUMNS]
     rows = reports.select("*", *[F.lit(None).cast("string").alias(c) for c in REPORT_COLUMNS if c not in reports.columns])
-    text = F.col(TEXT_COL)
+    text, plain = F.col(TEXT_COL), F.col("_texto")
+    rows = jsonv.fenced(rows, {"_texto": composed(text)})
     read = {
         "birads": birads_from_text(text),
         "acr": density_from_text(text),
         "_conclusao": conclusion_from_text(text),
-        **{f"_t_{name}": value for name, value in technique(text).items()},
-        **{f"_s_{name}": value for name, value in setting(text).items()},
+        **{f"_t_{name}": value for name, value in technique(plain).items()},
+        **{f"_s_{name}": value for name, value in setting(plain).items()},
     }
     rows = jsonv.fenced(with_findings(rows), read)
     findings = F.transform("_achados", lambda f, i: fill_template(spec.finding_template, {

@@ -14,6 +14,9 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from laudex.sources.sinks import found_by
+from laudex.sources.tables import ID_COL
+
 LOAD, PART = "carga", "parte"
 GOOD, FAILED = "certas", "falhas"
 
@@ -41,7 +44,7 @@ def _written(rows: DataFrame, success: str, location: str) -> tuple[str, list[st
     """Write the rows by part to a fresh folder under ``location``; returns it and the parts that have rows."""
     folder = f"{location.rstrip('/')}/{uuid.uuid4().hex}"
     part = F.when(F.col(success), GOOD).otherwise(FAILED)
-    rows.withColumn(PART, part).write.partitionBy(PART).parquet(folder)
+    rows.withColumn(PART, part).write.partitionBy(PART).options(**found_by(ID_COL)).parquet(folder)
     back = rows.sparkSession.read.schema(rows.withColumn(PART, F.lit("")).schema).parquet(folder)
     return folder, [r[PART] for r in back.select(PART).distinct().collect()]
 
@@ -71,6 +74,6 @@ def save_load(rows: DataFrame, table: str, load: str, location: str, success: st
 
 def mend_load(rows: DataFrame, table: str, load: str, folder: str) -> None:
     """Write ``rows`` to the new ``folder`` and let them take the place of a load's failed part."""
-    rows.drop(LOAD, PART).write.parquet(folder)
+    rows.drop(LOAD, PART).write.options(**found_by(ID_COL)).parquet(folder)
     rows.sparkSession.sql(f"ALTER TABLE {table} {_partition(load, FAILED)} SET LOCATION {_quoted(folder)}")
     rows.sparkSession.catalog.refreshTable(table)

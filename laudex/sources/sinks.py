@@ -15,6 +15,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+def found_by(*columns: str) -> dict[str, str]:
+    """Parquet write options for looking up single values: Bloom filters that let a reader pass over row groups."""
+    options = {"parquet.bloom.filter.adaptive.enabled": "true"}
+    return options | {f"parquet.bloom.filter.enabled#{c}": "true" for c in columns}
+
+
+def has_table(spark: SparkSession, path: str) -> bool:
+    """Whether :func:`table_overwrite` has completed a table at this path."""
+    return _pointer(spark, path.rstrip("/")) is not None
+
+
 def _pointer(spark: SparkSession, path: str) -> str | None:
     """The folder that holds a path's current table; one short row for each write."""
     try:
@@ -26,12 +37,15 @@ def _pointer(spark: SparkSession, path: str) -> str | None:
     return max(rows)["pasta"] if rows else None
 
 
-def table_overwrite(df: DataFrame, target: str, fmt: str = "parquet", location: str | None = None) -> None:
+def table_overwrite(
+    df: DataFrame, target: str, fmt: str = "parquet", location: str | None = None, lookup: tuple[str, ...] = ()
+) -> None:
     """Replace a table, schema included. ``target`` is a catalog name or, with a ``/``, a path.
 
     The rows go to a new folder first. Then the table is pointed there, so a write that fails leaves the old
     table readable, and so does one that is still running. ``location`` is where the files of a named table go,
-    if not to the warehouse. Delta tables replace themselves in this way.
+    if not to the warehouse. Delta tables replace themselves in this way. ``lookup`` names columns of Parquet tables
+    that single values will be looked up in.
     """
     spark = df.sparkSession
     if fmt == "delta":
@@ -40,13 +54,13 @@ def table_overwrite(df: DataFrame, target: str, fmt: str = "parquet", location:
         return
     if "/" in target:
         folder = f"{target.rstrip('/')}/versoes/{uuid.uuid4().hex}"
-        df.write.format(fmt).save(folder)
+        df.write.format(fmt).options(**found_by(*lookup)).save(folder)
         row = spark.createDataFrame([(time.time_ns(), folder)], "numero long, pasta string")
         row.coalesce(1).write.mode("append").parquet(f"{target.rstrip('/')}/ponteiro")
         return
     home = location or f"{spark.conf.get('spark.sql.warehouse.dir')}/{target}-versoes"
     folder = f"{home.rstrip('/')}/{uuid.uuid4().hex}"
-    df.write.format(fmt).save(folder)
+    df.write.format(fmt).options(**found_by(*lookup)).save(folder)
     if spark.catalog.tableExists(target):
         if spark.table(target).schema.simpleString() == df.schema.simpleString() and spark.catalog.getTable(target).tableType == "EXTERNAL":
             spark.sql(f"ALTER TABLE {target} SET LOCATION '{folder}'")

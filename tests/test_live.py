@@ -87,6 +87,7 @@ def test_later_loads_and_retries_leave_other_rows_alone(spark, tmp_path):
         return LiveTable("growing", str(tmp_path), ExtractionSpec("made-up"), service.client(**faults))
 
     assert (live(broken="dois").load(first, replace=True), live(broken="dois").load(later, "seguinte")) == (2, 1)
+    assert analytics.run_stats(live().summary(spark)).first()["sucessos"] == 1
     assert live(broken="dois").load(later, "seguinte") == 1
     good = loads.loads_of(spark, "growing")["primeira", loads.GOOD]
     state = "CD_ATENDIMENTO", "processamento_sucesso", "acr", "UNIDADE"
@@ -97,6 +98,10 @@ def test_later_loads_and_retries_leave_other_rows_alone(spark, tmp_path):
     for _ in range(2):
         assert live().retry_failed(spark) == 2
         assert sorted(map(tuple, spark.table("growing").select(*state).collect())) == [("1", True, "A", None), ("2", True, "B", None), ("3", False, None, None), ("4", True, "C", "sul")]
+        # The kept summaries follow the table: the failed parts were mended, the others are as they were.
+        assert live().summary(spark).columns[-1] == loads.LOAD
+        for statistic in (analytics.run_stats, analytics.acr_distribution, analytics.error_counts):
+            assert statistic(live().summary(spark)).collect() == statistic(spark.table("growing")).collect()
     assert len(service.calls()) == 5 and loads.loads_of(spark, "growing")["primeira", loads.GOOD] == good
 
 

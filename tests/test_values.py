@@ -57,6 +57,19 @@ def rows(df, *columns):
     return [tuple(r) for r in (df.select(*columns) if columns else df).collect()]
 
 
+def test_summaries_of_two_loads_give_the_statistics_of_both(results):
+    first = results.where("CD_ATENDIMENTO <= '02'")
+    parts = analytics.summarise(first).unionByName(analytics.summarise(results.where("CD_ATENDIMENTO > '02'")))
+    for whole, summary in ((results, parts), (results.limit(0), parts.limit(0))):
+        for statistic in (
+            analytics.run_stats, analytics.birads_counts, analytics.error_counts, analytics.birads_distribution,
+            analytics.acr_distribution, analytics.findings_distribution,
+        ):
+            assert rows(statistic(summary)) == rows(statistic(whole)) and statistic(summary).dtypes == statistic(whole).dtypes
+        for statistic in (analytics.quality_gate, analytics.batch_summary):
+            assert rows(statistic(summary)) == [tuple(v if v is None else pytest.approx(v) for v in r) for r in rows(statistic(whole))]
+
+
 def test_totals(results):
     assert rows(analytics.run_stats(results)) == [(5, 3, 60.0, 3, 2)]
     assert rows(analytics.quality_gate(results)) == [(0.6, MEAN, False, False)]
