@@ -418,30 +418,41 @@ EXTRA_IMAGING = (
     (r"(?iu)ultrass", "ultrassom"),
     (r"(?iu)(?:exames?|imagens?|mamografias?) (?:anteriores|pr[ée]vi)", "solicitar_imagens_previas"),
 )
+# The device says more than the guidance: "biópsia por estereotaxia (vacuum)".
 BIOPSY = (
+    (r"(?iu)vacuum|v[áa]cuo", "vacuum"),
+    (r"(?iu)\bcore\b|agulha grossa", "core"),
     (r"(?iu)estereot", "guiada_estereotaxia"),
     (r"(?iu)tomoss[ií]ntese", "guiada_tomossintese"),
     (r"(?iu)ultrass", "guiada_ultrassom"),
-    (r"(?iu)vacuum|v[áa]cuo", "vacuum"),
-    (r"(?iu)\bcore\b|agulha grossa", "core"),
 )
 
 
 def map_followup(reports: DataFrame) -> DataFrame:
-    """The recommendation mapped to the follow-up field of the stated category."""
-    t = F.coalesce(conclusion_from_text(_text()), _text())
-    cat = birads_from_text(_text())
-    months = _choose(t, ((r"(?iu)2 anos|24 meses|bienal", "24"), (r"(?iu)anual|12 meses|1 ano", "12")))
-    conduct = _choose(t, ((r"(?iu)6 meses|seis meses", "seguimento_6_meses"), (r"(?iu)bi[óo]psia", "biopsia_opcional")))
-    histology = _first(r"(?iu)([^\n.]*(?:histopatol[óo]gic|carcinoma|anatomopatol)[^\n.]*)", _text())
+    """The recommendation mapped to the follow-up field of the stated category.
+
+    If the report states none, the wording of its impression tells which field it belongs to.
+    """
+    text = composed(_text())
+    conclusion = conclusion_from_text(text)
+    t = F.coalesce(conclusion, text)
+    cat = birads_from_text(text)
+    biopsy = conclusion.rlike(r"(?iu)bi[óo]psia")
+    more = conclusion.rlike(r"(?iu)complement|adiciona")
+    soon = conclusion.rlike(r"(?iu)(?:6|seis) meses")
+    implied = F.when(biopsy, "4").when(more, "0").when(soon, "3").when(conclusion.isNotNull(), "2")
+    field = F.coalesce(cat, implied)
+    months = _choose(t, ((r"(?iu)(?:2|dois) anos|24 meses|bienal", "24"), (r"(?iu)anual|12 meses|(?:1|um) ano\b", "12")))
+    conduct = _choose(t, ((r"(?iu)(?:6|seis) meses", "seguimento_6_meses"), (r"(?iu)bi[óo]psia", "biopsia_opcional")))
+    histology = _first(r"(?iu)([^\n.]*(?:histopatol[óo]gic|carcinoma|anatomopatol)[^\n.]*)", text)
     return reports.select(
         *KEY,
         cat.alias("birads_texto"),
-        F.when(cat == "0", _all(t, EXTRA_IMAGING)).alias("categoria_0_recursos_adicionais"),
-        F.when(cat.isin("1", "2"), months).alias("categoria_1_2_seguimento_meses"),
-        F.when(cat == "3", conduct).alias("categoria_3_conduta"),
-        F.when(cat.isin("4", "5"), _choose(t, BIOPSY)).alias("categoria_4_5_biopsia"),
-        F.when(cat == "6", F.trim(histology)).alias("categoria_6_confirmacao_histopatologica"),
+        F.when(field == "0", _all(t, EXTRA_IMAGING)).alias("categoria_0_recursos_adicionais"),
+        F.when(field.isin("1", "2"), months).alias("categoria_1_2_seguimento_meses"),
+        F.when(field == "3", conduct).alias("categoria_3_conduta"),
+        F.when(field.isin("4", "5"), _choose(t, BIOPSY)).alias("categoria_4_5_biopsia"),
+        F.when(field == "6", F.trim(histology)).alias("categoria_6_confirmacao_histopatologica"),
     )
 
 

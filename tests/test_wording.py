@@ -81,3 +81,31 @@ def test_dates_of_prior_exams(spark):
     assert dict(zip(dates, (found[i] for i in range(len(dates))))) == dates
     undated = normalize.map_prior_comparison(rows.drop("DT_PROCEDIMENTO_REALIZADO")).where("exame_data is not null").count()
     assert undated == 3
+
+
+@pytest.mark.parametrize("impression, field, value", [
+    ("BI-RADS 0\nComplementar com ultrassonografia e compressão localizada.", "categoria_0_recursos_adicionais", ["compressao_localizada", "ultrassom"]),
+    ("BI-RADS 1\nControle mamográfico anual.", "categoria_1_2_seguimento_meses", "12"),
+    ("Controle em 2 anos conforme faixa etária.", "categoria_1_2_seguimento_meses", "24"),
+    ("BI-RADS 3. Controle em seis meses.", "categoria_3_conduta", "seguimento_6_meses"),
+    ("Controle em 6 meses.", "categoria_3_conduta", "seguimento_6_meses"),
+    ("BI-RADS 5\nRecomenda-se biópsia por estereotaxia (vacuum).", "categoria_4_5_biopsia", "vacuum"),
+    ("Recomenda-se biópsia percutânea guiada por ultrassonografia.", "categoria_4_5_biopsia", "guiada_ultrassom"),
+    ("BI-RADS 6\nCarcinoma confirmado.", "categoria_6_confirmacao_histopatologica", "Carcinoma confirmado"),
+    ("Nada a acrescentar.", None, None),
+])
+def test_follow_up(spark, impression, field, value):
+    row = normalize.map_followup(h.reports(spark, [("1", f"ANÁLISE:\nMamas densas.\nIMPRESSÃO:\n{impression}", None, None, "1")])).first().asDict()
+    found = {k: v for k, v in row.items() if k.startswith("categoria_") and v is not None}
+    assert found == ({field: value} if field else {})
+
+
+@pytest.mark.parametrize("technique, values", [
+    ("TÉCNICA: Mamografia digital (FFDM) bilateral. Dose glandular média: 2,31mGy.", ("bilateral", "mamografia_digital_FFDM", 2.31)),
+    ("Técnica: Exame por computed radiography unilateral\nesquerda.", ("unilateral_esquerda", "mamografia_digital_CR", None)),
+    ("TÉCNICA: MAMOGRAFIA 3D UNILATERAL DIREITA.", ("unilateral_direita", "tomossintese", None)),
+    ("TÉCNICA: Mamografia com filme.\nCOMPARAÇÃO: tomossíntese bilateral de 2022.", (None, "filme_ecran", None)),
+])
+def test_technique(spark, technique, values):
+    row = normalize.map_technique(h.reports(spark, [("1", f"INDICAÇÃO: Rotina.\n{technique}\nAchados:\nMamas densas.")])).first()
+    assert tuple(row)[2:] == values
