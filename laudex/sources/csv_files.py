@@ -1,10 +1,10 @@
 """Reads CSV files of any size and layout into report rows, many tasks to a file.
 
 A quoted text may hold line breaks, so where a record starts depends on everything before it. Spark's text
-reader cuts files into blocks and lines wherever it likes. For each line two things are known without its
-neighbours: whether a quoted text is open after it if none was open before it, and if one was. Lines are
-chained by these two answers, first within each block, then, with one row for each block, over the file. That
-tells every line whether it starts a record, however the file is cut.
+reader cuts files into blocks and lines wherever it likes. Each task follows its block's lines once, both as if no
+quoted text was open before the block and as if one was. Within a few records the two readings agree, and from
+there on records are put together on the spot. With one row for each block, chained over the file, it is known which
+reading holds; only the lines at the edges of blocks are then gathered into records.
 
 Columns are found by their names in the header of each file. Records that don't fit their header are set aside
 with their text.
@@ -12,9 +12,13 @@ with their text.
 
 from __future__ import annotations
 
+import re
 import uuid
+from collections.abc import Iterator
 from dataclasses import dataclass
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -27,8 +31,15 @@ _OPEN = r'"(?:[^"]++|"")*+'
 # A complete field. A quote opens a text only at the start of a field; elsewhere it is a character.
 _FIELD = rf'(?:{_OPEN}"[^,]*+|[^",][^,]*+|)'
 #: Lines that leave a quoted text open, if none was open before them, and if one was.
-OPEN_AFTER_CLOSED = rf"^(?:{_FIELD},)*+{_OPEN}$"
-OPEN_AFTER_OPEN = rf'^(?:[^"]++|"")*+(?:"[^,]*+,(?:{_FIELD},)*+{_OPEN})?+$'
+OPEN_AFTER_CLOSED = re.compile(rf"(?:{_FIELD},)*+{_OPEN}")
+OPEN_AFTER_OPEN = re.compile(rf'(?:[^"]++|"")*+(?:"[^,]*+,(?:{_FIELD},)*+{_OPEN})?+')
+
+#: A record or a part of one. ``start_*`` is the line of the block at which its record starts, and ``open_*`` whether a quoted
+#: text is open after it, if none was open before the block (``closed``) and if one was (``open``).
+_PIECES = (
+    "arquivo string, block long, line long, value string, whole boolean, "
+    "start_closed long, start_open long, open_closed boolean, open_open boolean"
+)
 
 
 @dataclass(frozen=True)
@@ -44,19 +55,101 @@ class CsvLoad:
     refused: DataFrame
 
 
-def _open_before(lines: DataFrame, group: list[str], order: list[str]) -> tuple[DataFrame, Column, Column]:
-    """The lines, and whether a quoted text is open before each line of a group, if none was open before the group, and if one was.
-
-    A line either settles the matter whatever came before, or keeps it, or turns it round. So what counts is the
-    last line that settled it, and whether the turns since then are odd.
+def _is_open(line: str, before: bool) -> bool:
+    """Whether a quoted text is open after a line, given whether one was open before it."""
+    if '"' not in line:
+        return before
+    return bool((OPEN_AFTER_OPEN if before else OPEN_AFTER_CLOSED).fullmatch(line))
+
+
+class _Block:
+    """Follows the lines of one block in both readings, and gives its pieces in order."""
+
+    def __init__(self, file: str, block: int):
+        self.file, self.block, self.line = file, block, 0
+        self.closed, self.open = False, True  # whether a text is open now, in each reading
+        self.start_closed = self.start_open = None
+        self.parts: list[str] = []
+        self.first, self.whole = 0, False
+
+    def _piece(self, first: int, value: str, whole: bool) -> tuple:
+        return self.file, self.block, first, value, whole, self.start_closed, self.start_open, self.closed, self.open
+
+    def add(self, lines: list[str]) -> Iterator[tuple]:
+        for line in lines:
+            at, self.line = self.line, self.line + 1
+            if at == self.block == 0:
+                line = line.removeprefix("\ufeff")
+            if self.closed != self.open:
+                self.start_closed = self.start_closed if self.closed else at
+                self.start_open = self.start_open if self.open else at
+                self.closed, self.open = _is_open(line, self.closed), _is_open(line, self.open)
+                yield self._piece(at, line, False)
+                continue
+            if not self.closed:
+                if line in ("", "\r"):
+                    continue
+                self.start_closed = self.start_open = at
+            if not self.parts:
+                self.first, self.whole = at, not self.closed
+            self.parts.append(line)
+            self.closed = self.open = _is_open(line, self.closed)
+            if not self.closed:
+                yield from self.end(self.whole)
+
+    def end(self, whole: bool = False) -> Iterator[tuple]:
+        if self.parts:
+            yield self._piece(self.first, "\n".join(self.parts), whole)
+            self.parts = []
+
+
+def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Lines in the order of their files to :data:`_PIECES`."""
+    names = [c.split()[0] for c in _PIECES.split(", ")]
+    types = [pa.string(), pa.int64(), pa.int64(), pa.string(), pa.bool_(), pa.int64(), pa.int64(), pa.bool_(), pa.bool_()]
+    schema = pa.schema(list(zip(names, types)))
+
+    def table(rows: list[tuple]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows) if rows else [()] * len(types), types)], schema=schema)
+
+    now = None
+    for batch in batches:
+        files, blocks, values = batch.columns
+        ends = sorted({e for column in (files, blocks) for e in pc.run_end_encode(column).run_ends.to_pylist()})
+        rows: list[tuple] = []
+        for begin, end in zip([0, *ends], ends):
+            file, block = files[begin].as_py(), blocks[begin].as_py()
+            if now is None or (now.file, now.block) != (file, block):
+                rows += now.end() if now else ()
+                now = _Block(file, block)
+            rows += now.add(values.slice(begin, end - begin).to_pylist())
+        yield table(rows)
+    if now:
+        yield table(list(now.end()))
+
+
+def _chained(pieces: DataFrame) -> DataFrame:
+    """For each block, whether a quoted text is open before it (``opened``), and the last record start before it (``carried``).
+
+    A block either settles whether a text is open after it whatever came before, or keeps it, or turns it round. So
+    what counts is the last block that settled it, and whether the turns since then are odd.
     """
-    before = Window.partitionBy(*group).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    turn = (F.col("after_closed") & ~F.col("after_open")).cast("int")
-    odd = F.coalesce(F.sum(turn).over(before), F.lit(0)) % 2 == 1
-    settled = F.when(F.col("after_closed") == F.col("after_open"), F.col("after_closed") != F.col("_odd"))
-    lines = lines.withColumn("_odd", odd).withColumn("_settled", settled)
-    last = F.last("_settled", ignorenulls=True).over(before)
-    return lines.withColumn("_last", last), (F.coalesce("_last", F.lit(False)) != F.col("_odd")), (F.coalesce("_last", F.lit(True)) != F.col("_odd"))
+    ends = [F.max_by(c, "line").alias(c) for c in ("open_closed", "open_open")]
+    blocks = pieces.groupBy("arquivo", "block").agg(*ends, F.max("start_closed").alias("start_closed"), F.max("start_open").alias("start_open"))
+    before = Window.partitionBy("arquivo").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    turn = (F.col("open_closed") & ~F.col("open_open")).cast("int")
+    blocks = blocks.withColumn("_odd", F.coalesce(F.sum(turn).over(before), F.lit(0)) % 2 == 1)
+    settled = F.when(F.col("open_closed") == F.col("open_open"), F.col("open_closed") != F.col("_odd"))
+    blocks = blocks.withColumn("_settled", settled)
+    opened = F.coalesce(F.last("_settled", ignorenulls=True).over(before), F.lit(False)) != F.col("_odd")
+    blocks = blocks.withColumn("opened", opened).withColumn("_start", _start())
+    return blocks.select("arquivo", "block", "opened", F.last("_start", ignorenulls=True).over(before).alias("carried"))
+
+
+def _start() -> Column:
+    """Where the record of a piece starts, if in its own block."""
+    line = F.when(F.col("opened"), F.col("start_open")).otherwise(F.col("start_closed"))
+    return F.when(line.isNotNull(), F.struct("block", line.alias("line")))
 
 
 def read_records(spark: SparkSession, path: str | list[str]) -> DataFrame:
@@ -64,36 +157,19 @@ def read_records(spark: SparkSession, path: str | list[str]) -> DataFrame:
 
     Empty lines are skipped, and a byte-order mark is dropped. Line breaks within quoted texts are kept as they are.
     """
-    place = F.struct(F.col("_metadata.file_block_start").alias("block"), F.monotonically_increasing_id().alias("line"))
-    lines = spark.read.option("lineSep", "\n").text(path).select(F.col("_metadata.file_path").alias("arquivo"), place.alias("at"), "value")
-    value = F.when(F.col("at.block") == 0, F.regexp_replace("value", "^\\x{FEFF}", "")).otherwise(F.col("value"))
-    # Written once: another cut of the files would number the lines anew.
-    lines = materialize_once(lines.withColumn("value", value), f"{session.work_path(spark, 'csv_lines')}/{uuid.uuid4().hex}")
-    bare = F.regexp_replace("value", "\r$", "")
-    lines = lines.select("*", F.col("at.block").alias("block"), bare.rlike(OPEN_AFTER_CLOSED).alias("after_closed"), bare.rlike(OPEN_AFTER_OPEN).alias("after_open"))
-    chained, if_closed, if_open = _open_before(lines, ["arquivo", "block"], ["at"])
-    chained = chained.select("arquivo", "block", "at", "value", "after_closed", "after_open", if_closed.alias("if_closed"), if_open.alias("if_open"))
-
-    def end(start: str) -> Column:
-        return F.max_by(F.when(F.col(start), F.col("after_open")).otherwise(F.col("after_closed")), "at")
-
-    blocks = chained.groupBy("arquivo", "block").agg(end("if_closed").alias("after_closed"), end("if_open").alias("after_open"))
-    blocks, opened, _ = _open_before(blocks, ["arquivo"], ["block"])
-    opened = blocks.select("arquivo", "block", opened.alias("opened"))
-    known = chained.join(opened, ["arquivo", "block"])
-    starts = ~F.when(F.col("opened"), F.col("if_open")).otherwise(F.col("if_closed"))
-    known = known.select("arquivo", "block", "at", "value", F.when(starts, F.col("at")).alias("start"))
-
-    # A line belongs to the last record that started before it, maybe in an earlier block.
-    carried = Window.partitionBy("arquivo").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    last = known.groupBy("arquivo", "block").agg(F.max("start").alias("last")).select("arquivo", "block", F.max("last").over(carried).alias("carried"))
-    inside = Window.partitionBy("arquivo", "block").orderBy("at").rowsBetween(Window.unboundedPreceding, 0)
-    known = known.withColumn("start", F.max("start").over(inside)).join(last, ["arquivo", "block"])
-    parts = F.sort_array(F.collect_list(F.struct("at", "value")))
-    records = known.groupBy("arquivo", F.coalesce("start", "carried").alias("start")).agg(parts.alias("parts"))
-    text = F.regexp_replace(F.array_join(F.transform("parts", lambda p: p["value"]), "\n"), "\r$", "")
-    records = records.select("arquivo", "start", text.alias("registro")).where("registro <> ''")
-    heads = records.groupBy("arquivo").agg(F.min("start").alias("head"))
+    lines = spark.read.option("lineSep", "\n").text(path).select("_metadata.file_path", "_metadata.file_block_start", "value")
+    # Tiny blocks share tasks, which else leave as many tiny files. Written once: another cut would make other pieces.
+    lines = lines.coalesce(8 * spark.sparkContext.defaultParallelism)
+    pieces = materialize_once(lines.mapInArrow(_pieces, _PIECES), f"{session.work_path(spark, 'csv_lines')}/{uuid.uuid4().hex}")
+    whole = pieces.where("whole").select("arquivo", F.struct("block", "line").alias("start"), "value")
+    edges = pieces.where("not whole").join(_chained(pieces), ["arquivo", "block"])
+    parts = F.sort_array(F.collect_list(F.struct("block", "line", "value")))
+    edges = edges.groupBy("arquivo", F.coalesce(_start(), "carried").alias("start")).agg(parts.alias("parts"))
+    edges = edges.select("arquivo", "start", F.array_join(F.transform("parts", lambda p: p["value"]), "\n").alias("value"))
+    records = whole.unionByName(edges).select("arquivo", "start", F.regexp_replace("value", "\r$", "").alias("registro")).where("registro <> ''")
+    records = materialize_once(records, f"{session.work_path(spark, 'csv_records')}/{uuid.uuid4().hex}")
+    # One short row for each file.
+    heads = F.broadcast(records.groupBy("arquivo").agg(F.min("start").alias("head")))
     return records.join(heads, "arquivo").select("arquivo", (F.col("start") == F.col("head")).alias("_first"), "registro")
 
 
@@ -103,14 +179,16 @@ def load_csv(spark: SparkSession, path: str | list[str], required: tuple[str, ..
     All values are texts, exactly as written; an empty field is null unless quoted. Report columns that a
     file lacks are null, and so are the further columns of other files.
     """
-    records = materialize_once(read_records(spark, path), f"{session.work_path(spark, 'csv_records')}/{uuid.uuid4().hex}")
-    headers = records.where("_first").select("arquivo", record_values(F.col("registro")).alias("header"))
+    records = read_records(spark, path)
+    # Only headers are cut here: without the condition, a filter on the names would cut every record first.
+    header = F.when(F.col("_first"), record_values(F.col("registro")))
+    headers = records.where("_first").select("arquivo", header.alias("header"))
     missing = F.array_except(F.array(*map(F.lit, required)), F.col("header"))
     refused = headers.select("arquivo", missing.alias("falta")).where(F.size("falta") > 0)
     # One short row for each column name that any file has.
     named = headers.where(F.size(missing) == 0)
     names = [r[0] for r in named.select(F.explode("header").alias("c")).where("c is not null").distinct().orderBy("c").collect()]
-    body = records.where("not _first").join(named, "arquivo")
+    body = records.where("not _first").join(F.broadcast(named), "arquivo")
     problem = F.when(~is_whole(F.col("registro")), "aspas fora do lugar").when(
         F.size(record_fields(F.col("registro"))) != F.size("header"), "número de campos diferente do cabeçalho"
     )

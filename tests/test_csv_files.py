@@ -3,9 +3,10 @@
 import csv
 import random
 
+import pyarrow as pa
 import pytest
 
-from laudex.sources.csv_files import load_csv, read_records
+from laudex.sources.csv_files import _pieces, load_csv, read_records
 from laudex.sources.tables import REPORT_COLUMNS
 
 
@@ -45,3 +46,12 @@ def test_columns_by_name_and_damaged_records_aside(spark, tmp_path):
     assert sorted((r.arquivo[-5], r.registro) for r in loaded.damaged.collect()) == [("a", '5" na mama'), ("a", 'foo,5" x,1'), ("b", "9,t")]
     assert [(r.arquivo[-5], r.falta) for r in loaded.refused.collect()] == [("c", ["DS_LAUDO_MEDICO"])]
     assert read_records(spark, str(tmp_path / "d.csv")).count() == 0
+
+
+def test_records_are_put_together_where_they_are_read():
+    # One task sees each block once, in batches; only lines before its first sure record are left to be gathered.
+    lines = ["fim do texto", 'outra linha","1"', *['"laudo', "", 'de mama","2"'] * 1000, '"cortado']
+    batches = [pa.RecordBatch.from_pydict({"file": ["a"] * len(part), "block": [64] * len(part), "value": part}) for part in (lines[:500], lines[500:])]
+    pieces = [row for batch in _pieces(iter(batches)) for row in batch.to_pylist()]
+    assert [p["value"] for p in pieces if p["whole"]] == ['"laudo\n\nde mama","2"'] * 1000
+    assert [p["value"] for p in pieces if not p["whole"]] == ["fim do texto", 'outra linha","1"', '"cortado']
