@@ -1,7 +1,7 @@
 """Structuring CSV export files as they arrive, with Structured Streaming.
 
 Export files land in a folder as Parquet rows ``(nome_arquivo, exportado_em, conteudo)``; the
-file source picks them up oldest first, one file per micro-batch. Each batch is parsed and
+file source picks them up oldest first, many files per micro-batch, since each batch reads the chosen calls again. Each batch is parsed and
 structured exactly like a batch load (a stream-static join against the chosen calls), and the
 file sink appends it. The sink's commit log and the query checkpoint make every file's rows
 land once: a stop and a restart from the checkpoint neither lose nor repeat a file.
@@ -21,6 +21,10 @@ from laudex.sources.sinks import materialize_once
 from laudex.sources.tables import EXPORT_SCHEMA
 
 
+#: Files that a stream takes at a time where more have arrived.
+FILES_PER_BATCH = 1000
+
+
 def start_export_stream(
     spark: SparkSession,
     landing: str,
@@ -29,7 +33,7 @@ def start_export_stream(
     table: str,
     checkpoint: str,
     model: str = DEFAULT_MODEL,
-    files_per_batch: int = 1,
+    files_per_batch: int = FILES_PER_BATCH,
     available_now: bool = True,
 ):
     """Start the streaming load from ``landing`` into the Parquet table at ``table``.
