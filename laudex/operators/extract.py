@@ -1,8 +1,9 @@
 """Extraction over a report-text column: blank guard, chat prompts, and model calls.
 
 The model call is the one step that must run in Python. :func:`llm_extract` runs it with
-``mapInPandas``: one client per partition, Arrow batches in and out, a bounded thread pool per
-task, a timeout and retries with backoff. Spark cannot see the cost of a call, so callers
+``mapInArrow``: one client per partition, Arrow batches in and out, a bounded thread pool per
+task, a timeout and retries with backoff. Python gets the report texts and puts a prompt around each
+one only when it is sent, so a task never holds the template more than a few times. Spark cannot see the cost of a call, so callers
 repartition the input to the concurrency they want (tasks times threads) before calling, and
 write the replies once (:func:`laudex.sources.sinks.materialize_once`) before any branch
 reads them, since a task retry repeats its calls.
@@ -21,7 +22,7 @@ from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -80,13 +81,19 @@ def blank_guard(reports: DataFrame, text_col: str = TEXT_COL) -> DataFrame:
     return reports.select(ID_COL, ORDER_COL, jsonv.is_blank(F.col(text_col)).alias("vazio"))
 
 
-def user_prompt(text: Column, spec: ExtractionSpec) -> Column:
-    """Instructions, template, the report between separators, and a JSON-only reminder."""
+def _around_text(spec: ExtractionSpec) -> tuple[str, str]:
+    """What the user message holds before and after the report's text."""
     head = "\n\n".join(
         [spec.instructions.strip(), "TEMPLATE JSON:", spec.template.as_text(), SEPARATOR, REPORT_HEADING]
     )
     tail = "\n".join(["", SEPARATOR, JSON_ONLY_REMINDER])
-    return F.concat(F.lit(head + "\n"), text, F.lit(tail))
+    return head + "\n", tail
+
+
+def user_prompt(text: Column, spec: ExtractionSpec) -> Column:
+    """Instructions, template, the report between separators, and a JSON-only reminder."""
+    head, tail = _around_text(spec)
+    return F.concat(F.lit(head), text, F.lit(tail))
 
 
 def prompt_build(reports: DataFrame, spec: ExtractionSpec, text_col: str = TEXT_COL) -> DataFrame:
@@ -107,9 +114,17 @@ CALL_OUTPUT = (
 )
 
 
+_CALL_TYPES = {
+    "modelo": pa.string(), "tentativa": pa.int32(), "chamado_em": pa.timestamp("us", "UTC"), "processado_em": pa.timestamp("us", "UTC"),
+    "latencia_s": pa.float64(), "resposta": pa.string(), "erro_chamada": pa.string(),
+}
+#: So many reports for each thread are taken out of a batch at a time.
+_TURN = 64
+
+
 def _call_one(client: Client, messages: list[dict], settings: dict, spec: ExtractionSpec) -> tuple:
     """When the call was made and processed, how long it took, the reply and the error."""
-    started = pd.Timestamp.now(tz="UTC")
+    started = dt.datetime.now(dt.timezone.utc)
     last_error = None
     for attempt in range(spec.retries + 1):
         t0 = time.monotonic()
@@ -144,24 +159,28 @@ def llm_extract(
     """
     rows = reports.filter(~jsonv.is_blank(F.col(text_col)))
     extra = F.col(metadata) if metadata else F.lit(None).cast("string")
-    prompts = rows.select(*keys, _messages(F.col(text_col), spec).alias("_messages"), extra.alias("_metadata"))
+    texts = rows.select(*keys, F.col(text_col).alias("_text"), extra.alias("_metadata"))
+    head, tail = _around_text(spec)
     schema = T.StructType([*rows.select(*keys).schema.fields, *T.StructType.fromDDL(CALL_OUTPUT).fields])
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         client = client_factory()
+        threads = max(1, spec.threads)
 
         def ask(row: tuple) -> tuple:
             settings = spec.settings() | ({"metadata": row[1]} if metadata else {})
-            return _call_one(client, [{"role": m["role"], "content": m["content"]} for m in row[0]], settings, spec)
+            messages = [{"role": "system", "content": SYSTEM_MESSAGE}, {"role": "user", "content": head + row[0] + tail}]
+            return spec.model, attempt, *_call_one(client, messages, settings, spec)
 
-        with ThreadPoolExecutor(max_workers=max(1, spec.threads)) as pool:
+        with ThreadPoolExecutor(max_workers=threads) as pool:
             for batch in batches:
-                done = list(pool.map(ask, zip(batch["_messages"], batch["_metadata"])))
-                calls = pd.DataFrame(done, columns=["chamado_em", "processado_em", "latencia_s", "resposta", "erro_chamada"])
-                calls["processado_em"] = pd.to_datetime(calls["processado_em"], utc=True)
-                yield pd.concat([batch[list(keys)].reset_index(drop=True), calls], axis=1).assign(modelo=spec.model, tentativa=attempt)[schema.names]
+                for begin in range(0, batch.num_rows, _TURN * threads):
+                    part = batch.slice(begin, _TURN * threads)
+                    done = zip(*pool.map(ask, zip(part["_text"].to_pylist(), part["_metadata"].to_pylist())))
+                    calls = [pa.array(values, kind) for values, kind in zip(done, _CALL_TYPES.values())]
+                    yield pa.RecordBatch.from_arrays([*part.columns[: len(keys)], *calls], names=schema.names)
 
-    return prompts.mapInPandas(run, schema)
+    return texts.mapInArrow(run, schema)
 
 
 def openai_compatible_client(url: str, token: str) -> Callable[[], Client]:
