@@ -2,9 +2,9 @@
 
 Plan shape (two shuffles, both on the exam key ``(CD_ATENDIMENTO, CD_ORDEM)``):
 
-1. The call log is filtered to one model, pruned to the columns it needs and ranked per exam
-   key (greatest attempt, then call time, then call id). Spark plans this as a partial top-1
-   before the shuffle (``WindowGroupLimit``), so duplicate log rows are dropped map-side.
+1. The call log is filtered to one model, pruned to the columns it needs, dealt by exam key into parts
+   of a few thousand calls and ranked there (greatest attempt, then call time, then call id). Replies
+   shrink so much when compressed that parts sized by their shuffled bytes would hold gigabytes of text.
 2. Only the chosen calls are parsed, right after that shuffle: the JSON span is cut, parsed once
    into a variant, and every derived field is read from it. The work spreads over the shuffle
    partitions instead of following the report files' splits.
@@ -48,6 +48,18 @@ RESULT_COLUMNS = REPORT_COLUMNS + (
 
 _CALL_FIELDS = ("id_chamada", "id_execucao", "latencia_s", "resposta", "erro_chamada")
 
+#: About so many calls are sorted, parsed and checked in one task; up to ten times as many of a very long log.
+CALLS_PER_PART = 5000
+#: Spark writes up to so many parts straight to disk. For more, each task first holds all the replies that it reads.
+_DIRECT_PARTS = 200
+
+
+def _dealt_by_exam(calls: DataFrame) -> DataFrame:
+    """The calls in parts by exam key: as many as keep all cores busy, and more for a long log."""
+    n, cores = calls.count(), calls.sparkSession.sparkContext.defaultParallelism
+    busy, small = min(cores, n // 100), min(n // CALLS_PER_PART, _DIRECT_PARTS)
+    return calls.repartition(max(1, busy, small, n // (10 * CALLS_PER_PART)), ID_COL, ORDER_COL)
+
 
 def chosen_calls(
     calls: DataFrame,
@@ -67,7 +79,7 @@ def chosen_calls(
         c = c.filter(F.col("tentativa") >= min_attempt)
     if max_attempt is not None:
         c = c.filter(F.col("tentativa") <= max_attempt)
-    c = c.select(ID_COL, ORDER_COL, "tentativa", "chamado_em", *_CALL_FIELDS)
+    c = _dealt_by_exam(c.select(ID_COL, ORDER_COL, "tentativa", "chamado_em", *_CALL_FIELDS))
     w = Window.partitionBy(ID_COL, ORDER_COL).orderBy(
         F.col("tentativa").desc(), F.col("chamado_em").desc(), F.col("id_chamada").desc()
     )

@@ -55,6 +55,14 @@ def test_structure_rules(spark):
     assert [c for c in structure.structure_reports(rep, calls, h.runs(spark)).columns] == list(structure.RESULT_COLUMNS)
 
 
+def test_a_long_call_log_is_cut_into_more_parts(spark, monkeypatch):
+    monkeypatch.setattr(structure, "CALLS_PER_PART", 20, raising=False)
+    calls = h.calls(spark, [(i, 1, f"{i % 300}", "1", M, 1, i, 0.5, "{}", None) for i in range(400)])
+    parts = structure.chosen_calls(calls, M).groupBy(F.spark_partition_id()).agg(F.count("*"), F.collect_list("id_chamada")).collect()
+    assert len(parts) > 10 and max(p[1] for p in parts) < 60
+    assert sorted(i for p in parts for i in p[2]) == list(range(100, 400))
+
+
 def test_key_fields_types(spark):
     doc = h.document("4", "C")
     doc["comparacao_exames_previos"]["disponivel"] = "true"
