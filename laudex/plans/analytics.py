@@ -288,15 +288,17 @@ def global_row_number(df: DataFrame, order: list[Column], name: str) -> DataFram
     partition from ``monotonically_increasing_id`` and adds the number of rows in all earlier
     partitions. Only one row per partition (its count) is gathered into a single task. The
     sorted rows are written once to the shared folder with their partition numbers, so the
-    counts and the rows cannot come from two different ways of cutting the ranges.
+    counts and the rows cannot come from two different ways of cutting the ranges. ``df`` itself is
+    written before that, since Spark reads it twice: to find the ranges, and to sort.
     """
-    ordered = df.orderBy(*order).select(
+    spark = df.sparkSession
+    folder = f"{session.work_path(spark, 'row_number')}/{uuid.uuid4().hex}"
+    ordered = materialize_once(df, f"{folder}-rows").orderBy(*order).select(
         "*",
         F.spark_partition_id().alias("_pid"),
         F.monotonically_increasing_id().alias("_mid"),
     )
-    spark = df.sparkSession
-    ordered = materialize_once(ordered, f"{session.work_path(spark, 'row_number')}/{uuid.uuid4().hex}")
+    ordered = materialize_once(ordered, folder)
     local = F.col("_mid") - F.shiftleft(F.col("_pid").cast("long"), 33)
     counts = ordered.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select(

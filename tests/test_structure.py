@@ -111,6 +111,19 @@ def test_global_row_number_matches_sort(spark):
     assert [(r.a, r.b) for r in numbered] == expected
 
 
+def test_rows_are_computed_once_to_be_numbered(spark):
+    computed = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            computed.add(batch.num_rows)
+            yield batch
+
+    df = spark.range(0, 500, 1, 7).mapInArrow(counted, "id long")
+    assert analytics.global_row_number(df, [F.col("id").desc()], "n").where("n = 500 - id").count() == 500
+    assert computed.value == 500
+
+
 def test_utc_day_filter(spark):
     rows = spark.createDataFrame(
         [(dt.datetime(2024, 1, 1, 12, tzinfo=dt.timezone.utc), True, "4"),
