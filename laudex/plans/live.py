@@ -53,6 +53,11 @@ def _journal(spark: SparkSession, folder: str) -> DataFrame | None:
     return read_if_present(spark, folder, f"{ROW} long, {CALL_OUTPUT}")
 
 
+def _sent(spark: SparkSession, journal: str) -> int:
+    """How many rows have a reply in a load's journal; reads no reply."""
+    return _journal(spark, f"{journal}/respostas").select(ROW).distinct().count()
+
+
 def ask_once(rows: DataFrame, folder: str, ask: Callable[[DataFrame], DataFrame], lot_size: int) -> DataFrame:
     """The journal of replies in ``folder``, after asking for every row with text that has none yet.
 
@@ -158,7 +163,7 @@ class LiveTable:
             at = self.at or dt.datetime.now(dt.timezone.utc)
             results = structure_replies(rows, replies, self.spec.model, at)
             loads.save_load(results, self.table, name, f"{self.location}/dados", "processamento_sucesso", replace)
-        return replies.count()
+        return _sent(spark, journal)
 
     def retry_failed(self, spark: SparkSession, attempt: int = 2) -> int:
         """Send all failed reports with a text again; returns how many were sent.
@@ -185,7 +190,7 @@ class LiveTable:
                 new = structure_replies(again, answered, self.spec.model, self.at or dt.datetime.now(dt.timezone.utc))
                 kept = rows.join(answered.select(ROW), ROW, "left_anti").drop(ROW)
                 loads.mend_load(kept.unionByName(new), self.table, load, f"{self.location}/dados/tentativa-{attempt}-{key}/{uuid.uuid4().hex}")
-            sent += _journal(spark, f"{journal}/respostas").select(ROW).distinct().count()
+            sent += _sent(spark, journal)
         return sent
 
 

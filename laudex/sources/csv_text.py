@@ -8,7 +8,8 @@ with ``""`` escapes, and an unquoted empty field read as null while a quoted emp
 
 The header record names the columns, so output columns follow the seven report names whatever
 the header order. One file is one input row, so files are parsed in parallel and a file never
-needs to fit anywhere but in its own task.
+needs to fit anywhere but in its own task. Exports compress so well that one split of a table can hold
+thousands of them, so they are dealt over all cores first.
 """
 
 from __future__ import annotations
@@ -64,6 +65,8 @@ def csv_scan(exports: DataFrame, name_col: str = "nome_arquivo", text_col: str =
     as written. Files may have any number of columns, in any order; one that a file lacks is null.
     :func:`csv_problems` tells which files and records are not sound.
     """
+    if not exports.isStreaming:
+        exports = exports.repartition(4 * exports.sparkSession.sparkContext.defaultParallelism, name_col)
     rows = _files(exports, name_col, text_col).select("nome_arquivo", "_header", F.posexplode("_records").alias("_pos", "_rec"))
     rows = rows.select("nome_arquivo", (F.col("_pos") + 1).cast("int").alias("linha"), "_header", record_fields(F.col("_rec")).alias("_f"))
 

@@ -1,3 +1,5 @@
+from pyspark.sql import functions as F
+
 from laudex.operators import normalize
 from laudex.sources.csv_text import csv_scan
 from tests import helpers as h
@@ -20,6 +22,12 @@ def test_csv_scan_exact(spark):
     assert b.CD_ATENDIMENTO == " 008 " and b.DS_LAUDO_MEDICO == "  borda  "
 
 
+def test_files_of_one_split_are_parsed_by_many_tasks(spark):
+    files = spark.createDataFrame([(f"{i}.csv", f"CD_ATENDIMENTO\n{i}\n") for i in range(40)], "nome_arquivo string, conteudo string")
+    tasks = csv_scan(files.coalesce(1)).groupBy(F.spark_partition_id()).agg(F.collect_list("CD_ATENDIMENTO")).collect()
+    assert len(tasks) > 2 and sorted(int(i) for t in tasks for i in t[1]) == list(range(40))
+
+
 def test_text_rules(spark):
     # Made-up report texts.
     texts = [
